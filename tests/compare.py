@@ -34,9 +34,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 9)
+        return float(f"{v:.11g}")
     if isinstance(v, Decimal):
-        return round(float(v), 9)
+        return float(f"{float(v):.11g}")
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
