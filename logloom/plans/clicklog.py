@@ -353,3 +353,32 @@ SELECT user_id FROM morning WHERE user_id NOT IN (SELECT user_id FROM afternoon)
 
 REPARTITION_LOG_SQL = PARSE_QUERY_LOG_SQL
 CHECKPOINT_LOG_SQL = PARSE_QUERY_LOG_SQL
+
+
+def foreach_log_sink(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run a side effect once per partition of the parsed log: each partition writes its row count
+    to a file named by the partition number (a retried task rewrites the same file). Returns the
+    per-partition counts read back from those files."""
+    from logloom.operators.layout import foreach_sink
+    from logloom.session import scratch_path
+
+    target = out_dir or scratch_path(spark, "foreach-sink")
+
+    def write_count(rows) -> None:
+        import json
+
+        from pyarrow import fs as pafs
+        from pyspark import TaskContext
+
+        n = sum(1 for _ in rows)
+        part = TaskContext.get().partitionId()
+        if target.startswith("file:"):
+            filesystem, base = pafs.LocalFileSystem(), target[len("file:"):]
+        else:
+            filesystem, base = pafs.FileSystem.from_uri(target) if "://" in target else (pafs.LocalFileSystem(), target)
+        filesystem.create_dir(base, recursive=True)
+        with filesystem.open_output_stream(f"{base}/part-{part:05d}.json") as out:
+            out.write(json.dumps({"partition_id": part, "rows": n}).encode())
+
+    foreach_sink(_records(spark, source_dir), write_count, per="partition")
+    return spark.read.schema("partition_id int, rows bigint").json(target)
