@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def save_to_catalog(df: DataFrame, database: str, table: str, mode: str = "overwrite") -> str:
-    """Save ``df`` as ``database.table`` (creating the database if needed); returns the name."""
+def save_to_catalog(df: DataFrame, database: str, table: str, mode: str = "overwrite",
+                    path: str | None = None) -> str:
+    """Save ``df`` as ``database.table`` (creating the database if needed); returns the name.
+
+    With ``path`` the table's files live there (an external table), otherwise in the warehouse.
+    """
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     name = f"`{database}`.`{table}`"
-    df.write.mode(mode).saveAsTable(name)
+    writer = df.write.mode(mode)
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
     return name
 
 
