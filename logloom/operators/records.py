@@ -18,6 +18,17 @@ from logloom.functions.times import event_time, order_time
 CLICK_COLUMNS = ["query_time", "user_id", "query_words", "result_rank", "click_rank", "click_url"]
 
 
+def computed_once(df: DataFrame, expr: Column, name: str, keep: tuple[str, ...] | list[str]) -> DataFrame:
+    """Select ``keep`` plus ``expr`` as ``name``, evaluated exactly once per row.
+
+    A plain projection would be inlined by the optimizer into any filter pushed below it, and
+    filters get no common-subexpression elimination: a validity check reading five fields of a
+    split line would split it five more times. A one-element ``explode`` is a boundary filters
+    are not pushed through, so the split (or JSON parse) happens once.
+    """
+    return df.select(*keep, F.explode(F.array(expr)).alias(name))
+
+
 def parse_delimited(lines: DataFrame, pattern: str, schema: T.StructType, value_col: str = "value",
                     keep: tuple[str, ...] = ("line_id",), on_error: str = "drop") -> DataFrame:
     """Trim each line, split it on ``pattern``, keep lines with exactly ``len(schema)`` fields and
@@ -39,7 +50,7 @@ def parse_delimited(lines: DataFrame, pattern: str, schema: T.StructType, value_
         else:
             value = raw.try_cast(field.dataType)
         typed.append(value.alias(field.name))
-    out = (lines.select(*keep, fields.alias("_f"))
+    out = (computed_once(lines, fields, "_f", keep)
            .where(F.size("_f") == n)
            .select(*keep, *typed))
     if on_error == "drop":
@@ -57,8 +68,7 @@ def click_log_fields(lines: DataFrame) -> DataFrame:
     exactly six fields and fields 4 and 5 are INT numbers. The query keeps its text but loses
     every ``[`` and ``]``. A query with a space makes seven fields, so such lines are invalid.
     """
-    f = split_fields("value")
-    return (lines.select("line_id", f.alias("_f"))
+    return (computed_once(lines, split_fields("value"), "_f", ["line_id"])
             .select("line_id",
                     F.get("_f", 0).alias("query_time"),
                     F.get("_f", 1).alias("user_id"),
@@ -96,7 +106,7 @@ def _rating_fields(lines: DataFrame) -> DataFrame:
     tsv = F.col("src_file") == "ratings.tsv"
     fields = F.when(tsv, F.split(strip_trailing(trimmed, "\t"), "\t")) \
         .otherwise(F.split(strip_trailing(trimmed, "::"), "::"))
-    return lines.select("line_id", fields.alias("_f"))
+    return computed_once(lines, fields, "_f", ["line_id"])
 
 
 def parse_ratings(lines: DataFrame) -> DataFrame:
@@ -124,7 +134,7 @@ def search_event_fields(messages: DataFrame) -> DataFrame:
     message with a ``valid`` flag (exactly four fields after trimming and removing trailing commas)."""
     body = strip_trailing(trim_control("value"), ",")
     keep = [c for c in ("topic_partition", "topic_offset", "ingest_ts") if c in messages.columns]
-    f = messages.where(F.col("value").isNotNull()).select(*keep, F.split(body, ",").alias("_f"))
+    f = computed_once(messages.where(F.col("value").isNotNull()), F.split(body, ","), "_f", keep)
     return f.select(*keep,
                     F.get("_f", 0).alias("session_id"),
                     F.get("_f", 1).alias("ip"),
@@ -145,41 +155,39 @@ def _device_parts(lines: DataFrame) -> DataFrame:
     """``<device>|<flag>...#<url>,<a>,<b>#...`` -> id_type and the list of ``#`` pieces after the first."""
     second = F.get(F.split("value", r"\|"), 1)
     pieces = F.split(F.regexp_replace(second, r"#+\z", ""), "#")
-    return (lines.select("line_id", pieces.alias("_p"))
+    return (computed_once(lines, pieces, "_p", ["line_id"])
             .where(F.col("_p").isNotNull() & (F.length(F.get("_p", 0)) > 0))
             .select("line_id", F.substring(F.get("_p", 0), 1, 1).alias("id_type"),
                     F.slice("_p", 2, F.greatest(F.size("_p") - 1, F.lit(0))).alias("entries"))
             .where(F.col("id_type").isin("0", "1")))
 
 
-def _entry_columns(entry: Column, id_type: Column) -> list[Column]:
-    e = F.split(entry, ",")
+def _entry_columns(e: Column, id_type: Column) -> list[Column]:
+    """Columns of one ``url,a,b`` entry already split on commas; ``_ok`` marks a good entry."""
     c1 = F.when(F.get(e, 1).rlike(r"^[0-9]+$"), F.get(e, 1).try_cast("int"))
     c2 = F.when(F.get(e, 2).rlike(r"^[0-9]+$"), F.get(e, 2).try_cast("int"))
     ok = (F.size(e) == 3) & c1.isNotNull() & c2.isNotNull()
     return [F.get(e, 0).alias("url_id"),
             F.when(id_type == "1", c1).otherwise(c2).alias("count_a"),
             F.when(id_type == "1", c2).otherwise(c1).alias("count_b"),
-            ok.alias("_ok")]
+            F.coalesce(ok, F.lit(False)).alias("_ok")]
 
 
 def device_first_entry(lines: DataFrame) -> DataFrame:
     """Flag and first URL entry of each device record; flag ``1`` keeps the counter order, ``0``
     swaps it. Lines without a well-formed first entry are dropped."""
-    parts = _device_parts(lines)
-    cols = _entry_columns(F.get("entries", 0), F.col("id_type"))
-    return (parts.select("line_id", "id_type", *cols)
-            .where(F.coalesce(F.col("_ok"), F.lit(False)))
-            .drop("_ok"))
+    parts = computed_once(_device_parts(lines), F.split(F.get("entries", 0), ","), "_e", ["line_id", "id_type"])
+    return (parts.select("line_id", "id_type", *_entry_columns(F.col("_e"), F.col("id_type")))
+            .where("_ok").drop("_ok"))
 
 
 def device_entries(lines: DataFrame) -> DataFrame:
     """Every URL entry of each device record as its own row, with ``entry_no`` from 1. A bad entry
     is skipped alone; a line with a bad flag is dropped whole."""
-    parts = _device_parts(lines)
-    exploded = parts.select("line_id", "id_type", F.posexplode("entries").alias("_pos", "_entry"))
-    cols = _entry_columns(F.col("_entry"), F.col("id_type"))
-    return (exploded.select("line_id", (F.col("_pos") + 1).cast("int").alias("entry_no"), "id_type", *cols)
+    exploded = _device_parts(lines).select("line_id", "id_type", F.posexplode("entries").alias("_pos", "_entry"))
+    split = computed_once(exploded, F.split("_entry", ","), "_e", ["line_id", "_pos", "id_type"])
+    return (split.select("line_id", (F.col("_pos") + 1).cast("int").alias("entry_no"), "id_type",
+                         *_entry_columns(F.col("_e"), F.col("id_type")))
             .where("_ok").drop("_ok"))
 
 
@@ -213,7 +221,7 @@ def parse_order_json(lines: DataFrame) -> DataFrame:
     Lines that are not one complete JSON object are dropped; ``id`` is BIGINT (NULL when it is not
     an integer); ``money`` stays text as written (a JSON number keeps its digits)."""
     j = json_object(F.col("value"), ORDER_JSON_SCHEMA)
-    return (lines.select("line_id", j.alias("j"))
+    return (computed_once(lines, j, "j", ["line_id"])
             .where(is_complete_object(F.col("j")))
             .select("line_id",
                     strict_long(F.col("j.id")).alias("id"),
@@ -241,7 +249,7 @@ def activity_fields(lines: DataFrame) -> DataFrame:
     all NULL for a line that is not one complete JSON object."""
     j = json_object(F.col("value"), ACTIVITY_JSON_SCHEMA)
     ok = is_complete_object(F.col("j"))
-    return (lines.select("line_id", j.alias("j"))
+    return (computed_once(lines, j, "j", ["line_id"])
             .select("line_id",
                     F.when(ok, F.col("j.id")).alias("id"),
                     F.when(ok, F.col("j.type")).alias("type"),
