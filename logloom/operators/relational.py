@@ -83,3 +83,34 @@ def expand_counts(counts: DataFrame, count_col: str, chunk: int = 100_000) -> Da
     return (spread.repartition(partitions)
             .select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("_k").cast("int"))).alias("_one"))
             .drop("_one"))
+
+
+# --------------------------------------------------------------------------- set operations on two sides of one table
+
+def side_counts(df: DataFrame, cols: list[str], in_a: Column, in_b: Column) -> DataFrame:
+    """For two subsets A and B of one table given by predicates: per distinct ``cols`` value, the
+    number of rows in A (``n_a``) and in B (``n_b``). One scan and one aggregation (combined
+    map-side), instead of scanning the table once per side and joining."""
+    return (df.where(in_a | in_b).groupBy(*cols)
+            .agg(F.count_if(in_a).alias("n_a"), F.count_if(in_b).alias("n_b")))
+
+
+def sides_union_all(df: DataFrame, cols: list[str], in_a: Column, in_b: Column) -> DataFrame:
+    """A's rows followed by B's rows as one bag (a row in both appears twice): one scan, no shuffle."""
+    sides = F.filter(F.array(F.when(in_a, F.lit(1)), F.when(in_b, F.lit(2))), lambda s: s.isNotNull())
+    return df.select(*cols, F.explode(sides).alias("_side")).drop("_side")
+
+
+def sides_union_distinct(df: DataFrame, cols: list[str], in_a: Column, in_b: Column) -> DataFrame:
+    return df.where(in_a | in_b).select(*cols).distinct()
+
+
+def sides_intersect(df: DataFrame, cols: list[str], in_a: Column, in_b: Column) -> DataFrame:
+    """Distinct values present on both sides."""
+    return side_counts(df, cols, in_a, in_b).where((F.col("n_a") > 0) & (F.col("n_b") > 0)).select(*cols)
+
+
+def sides_subtract(df: DataFrame, cols: list[str], in_a: Column, in_b: Column) -> DataFrame:
+    """A's rows whose value never occurs in B, keeping A's duplicates (expanded back from counts)."""
+    only_a = side_counts(df, cols, in_a, in_b).where((F.col("n_a") > 0) & (F.col("n_b") == 0))
+    return expand_counts(only_a.select(*cols, "n_a"), "n_a")

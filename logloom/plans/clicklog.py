@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators.layout import cached, checkpoint_table, repartition_rows, tag_partition
 from logloom.operators.records import click_log_fields, hour_of, minute_of, parse_click_log
-from logloom.operators.relational import expand_counts, intersect_rows, union_all, union_distinct
+from logloom.operators.relational import sides_intersect, sides_subtract, sides_union_all, sides_union_distinct
 from logloom.operators.segment import keyword_occurrences
 from logloom.operators.words import ranked
 from logloom.sources.tables import read_table
@@ -66,13 +66,6 @@ def searches_by_time_of(records: DataFrame, unit: str = "hour") -> DataFrame:
     raise ValueError(f"unit must be 'hour' or 'minute', not {unit!r}")
 
 
-def half_day_users(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """User IDs of morning (hours 00-11) and afternoon (12-23) records, one row per record."""
-    h = hour_of()
-    return (records.where(h.isin(MORNING_HOURS)).select("user_id"),
-            records.where(h.isin(AFTERNOON_HOURS)).select("user_id"))
-
-
 # --------------------------------------------------------------------------- jobs
 
 def parse_query_log(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,29 +137,34 @@ def click_rank_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return _records(spark, source_dir).groupBy("result_rank", "click_rank").agg(F.count("*").alias("n"))
 
 
+def _halves(spark: SparkSession, source_dir: str):
+    recs = _records(spark, source_dir)
+    h = hour_of()
+    return recs, ["user_id"], h.isin(MORNING_HOURS), h.isin(AFTERNOON_HOURS)
+
+
 def union_all_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return union_all(*half_day_users(_records(spark, source_dir)))
+    """Morning users followed by afternoon users, one row per record (one scan, no shuffle)."""
+    return sides_union_all(*_halves(spark, source_dir))
 
 
 def union_distinct_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return union_distinct(*half_day_users(_records(spark, source_dir)))
+    return sides_union_distinct(*_halves(spark, source_dir))
 
 
 def users_in_both_halves(spark: SparkSession, source_dir: str) -> DataFrame:
-    return intersect_rows(*half_day_users(_records(spark, source_dir)))
+    """Users with records in both halves of the day: one aggregation of per-user side counts."""
+    return sides_intersect(*_halves(spark, source_dir))
 
 
 def users_only_morning(spark: SparkSession, source_dir: str) -> DataFrame:
     """Morning records of users never seen in the afternoon, one row per record.
 
-    The morning side is first counted per user (partial aggregation absorbs a crawler holding a
-    large share of records), anti-joined with the distinct afternoon users, and expanded back to
-    one row per record in bounded chunks spread over all partitions.
+    Per-user morning and afternoon counts come from one scan and one aggregation (a crawler with
+    a large share of records is combined map-side); users with no afternoon record are expanded
+    back to one row per morning record in bounded chunks spread over all partitions.
     """
-    morning, afternoon = half_day_users(_records(spark, source_dir))
-    counts = morning.groupBy("user_id").agg(F.count("*").alias("_n"))
-    only = counts.join(afternoon.distinct(), "user_id", "left_anti")
-    return expand_counts(only, "_n")
+    return sides_subtract(*_halves(spark, source_dir))
 
 
 def approx_distinct_users_by_hour(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
