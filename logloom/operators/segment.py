@@ -75,23 +75,54 @@ def segment_han_runs(runs: DataFrame, lexicon: DataFrame, max_word_length: int |
             .groupBy("run", "word").agg(F.count("*").alias("mult")))
 
 
+# Greedy walk where a run may have several matches per position: take the longest at each cut.
+_GREEDY_WALK_MATCHES = """
+aggregate(
+  sequence(1, length(run)),
+  named_struct('nxt', 1, 'cuts', cast(array() as array<struct<pos:int,len:int>>)),
+  (acc, i) -> if(i = acc.nxt,
+                 named_struct('nxt', i + array_max(transform(filter(matches, m -> m.pos = i), m -> m.len)),
+                              'cuts', array_append(acc.cuts, named_struct(
+                                  'pos', i,
+                                  'len', array_max(transform(filter(matches, m -> m.pos = i), m -> m.len))))),
+                 acc),
+  acc -> acc.cuts)
+"""
+
+
 def keyword_occurrences(texts: DataFrame, lexicon: DataFrame, text_col: str = "query_words",
                         weight_col: str = "weight", keys: tuple[str, ...] = ()) -> DataFrame:
     """Keyword occurrence counts ``*keys, keyword, n`` for texts weighted by ``weight_col``.
 
-    ``texts`` should already be aggregated to distinct ``(*keys, text)`` with a count weight.
+    ``texts`` should already be aggregated to distinct ``(*keys, text)`` with a count weight. The
+    plan is one straight line (no self-join, so the input is scanned once): runs are summed per
+    ``(*keys, run)``; each Han run's candidate words are matched against the lexicon (a broadcast
+    hash join when Spark's size estimate of the word list allows, else a shuffle join); the
+    matches of one run are gathered (at most one query's positions times the longest word) and
+    walked greedily; the cut words carry the run's weight into the final sum.
     """
+    words = lexicon_words(lexicon)
+    max_len = words.agg(F.max(F.length("word"))).first()[0] or 1
     runs = (texts.select(*keys, F.col(weight_col).alias("_w"),
                          F.explode(F.regexp_extract_all(F.col(text_col), F.lit(KEYWORD_RUN), 0)).alias("run"))
             .groupBy(*keys, "run").agg(F.sum("_w").alias("_w")))
     is_han = F.col("run").rlike(HAN_START)
-    plain = runs.where(~is_han).select(*keys, F.col("run").alias("keyword"), F.col("_w").alias("n"))
-    han = runs.where(is_han)
-    cut = segment_han_runs(han.select("run"), lexicon)
-    segmented = (han.join(cut, "run")
-                 .select(*keys, F.col("word").alias("keyword"), (F.col("_w") * F.col("mult")).alias("n")))
-    return (plain.unionByName(segmented)
-            .groupBy(*keys, "keyword").agg(F.sum("n").cast("bigint").alias("n")))
+    # Length-1 pieces always qualify; a non-Han run is one piece, its whole length.
+    span = F.when(is_han, F.least(F.lit(max_len), F.length("run") - F.col("pos") + 1)).otherwise(F.length("run"))
+    starts = runs.select(*keys, "run", "_w", is_han.alias("_han"),
+                         F.explode(F.when(is_han, F.sequence(F.lit(1), F.length("run"))).otherwise(F.array(F.lit(1))))
+                         .alias("pos"))
+    cands = (starts.select(*keys, "run", "_w", "_han", "pos",
+                           F.explode(F.when(F.col("_han"), F.sequence(F.lit(1), span)).otherwise(F.array(span)))
+                           .alias("len"))
+             .withColumn("piece", F.substring("run", F.col("pos"), F.col("len"))))
+    marked = words.select(F.col("word").alias("piece"), F.lit(True).alias("_in_lexicon"))
+    kept = (cands.join(marked, "piece", "left")
+            .where((F.col("len") == 1) | ~F.col("_han") | F.col("_in_lexicon").isNotNull()))
+    gathered = kept.groupBy(*keys, "run", "_w").agg(F.collect_list(F.struct("pos", "len")).alias("matches"))
+    cut = gathered.select(*keys, "run", "_w", F.explode(F.expr(_GREEDY_WALK_MATCHES)).alias("c"))
+    return (cut.select(*keys, F.substring("run", F.col("c.pos"), F.col("c.len")).alias("keyword"), "_w")
+            .groupBy(*keys, "keyword").agg(F.sum("_w").cast("bigint").alias("n")))
 
 
 def segment_text(texts: DataFrame, lexicon: DataFrame, text_col: str = "query_words") -> DataFrame:
