@@ -126,9 +126,13 @@ def distinct_log_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_users_by_searches(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     """Users with most records and their share of all records (a crawler stands out)."""
-    recs = _records(spark, source_dir)
-    per_user = recs.groupBy("user_id").agg(F.count("*").alias("n"))
-    total = recs.agg(F.count("*")).scalar()
+    from logloom.session import checkpoint_root
+
+    checkpoint_root(spark)
+    # Per-user counts are saved once to the checkpoint folder (far smaller than the log); the
+    # ranking and the total both read that copy, so the log is scanned once.
+    per_user = checkpoint_table(_records(spark, source_dir).groupBy("user_id").agg(F.count("*").alias("n")))
+    total = per_user.agg(F.sum("n")).scalar()
     top = ranked(per_user, [F.desc("n"), F.asc("user_id")], k)
     return top.withColumn("share", F.col("n") / total)
 

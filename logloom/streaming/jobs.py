@@ -113,10 +113,15 @@ def start_running_totals(messages: DataFrame, checkpoint: str, out_path: str, ou
 
 
 def read_latest_batch(spark: SparkSession, out_path: str, schema: str) -> DataFrame:
-    """The output of the newest batch folder (the final complete result)."""
-    df = spark.read.schema(schema + ", batch_id bigint").json(out_path)
-    last = df.agg(F.max("batch_id")).scalar()
-    return df.where(F.col("batch_id") == last).drop("batch_id")
+    """The output of the newest committed batch folder (the latest complete result); only that
+    folder is read, however many batches came before."""
+    from logloom.sources.paths import list_subfolders
+
+    batches = [int(name.split("=", 1)[1]) for name, done in list_subfolders(spark, out_path)
+               if name.startswith("batch_id=") and done]
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(f"{out_path}/batch_id={max(batches)}")
 
 
 def keyword_window_counts(messages: DataFrame, size: str = "4 seconds", slide: str = "2 seconds",
