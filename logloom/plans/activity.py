@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators.records import activity_fields
-from logloom.sources.tables import read_table
+from logloom.sources.tables import read_lines
 
 
 def activity_json_fields(spark: SparkSession, source_dir: str) -> DataFrame:
     """``line_id, id, type, actor_url`` as text; all NULL for a malformed line."""
-    return activity_fields(read_table(spark, source_dir, "activity_json")) \
+    return activity_fields(read_lines(spark, source_dir, "activity_json")) \
         .select("line_id", "id", "type", "actor_url")
 
 
 def activity_counts_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events and distinct actor logins per event type. One type holds about half of the events;
     the distinct count is a two-level aggregation (type, login) then type, both combining map-side."""
-    a = activity_fields(read_table(spark, source_dir, "activity_json")).where(F.col("type").isNotNull())
+    a = activity_fields(read_lines(spark, source_dir, "activity_json")).where(F.col("type").isNotNull())
     return a.groupBy("type").agg(F.count("*").alias("events"), F.count_distinct("actor_login").alias("actors"))
 
 

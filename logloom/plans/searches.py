@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from logloom.functions.network import ipv4_to_long
 from logloom.operators.geo import enrich_ip_region, region_ranges
 from logloom.operators.records import parse_search_events
-from logloom.sources.tables import read_table
+from logloom.sources.tables import read_lines, read_table
 
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return parse_search_events(read_table(spark, source_dir, "search_messages"))
+    return parse_search_events(read_lines(spark, source_dir, "search_messages", "topic_partition", "topic_offset"))
 
 
 def enriched_events(events: DataFrame, ranges: DataFrame) -> DataFrame:

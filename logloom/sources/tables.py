@@ -8,3 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``; column pruning and filters reach the parquet scan."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def read_lines(spark: SparkSession, folder: str, name: str, *keys: str) -> DataFrame:
+    """Read a raw-line table for parsing, spread over the cores when it scans too narrowly
+    (see :func:`logloom.operators.layout.spread_narrow`)."""
+    from logloom.operators.layout import spread_narrow
+
+    return spread_narrow(read_table(spark, folder, name), *(keys or ("line_id",)))
