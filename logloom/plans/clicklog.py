@@ -384,3 +384,17 @@ def foreach_log_sink(spark: SparkSession, source_dir: str, out_dir: str | None =
 
     foreach_sink(_records(spark, source_dir), write_count, per="partition")
     return spark.read.schema("partition_id int, rows bigint").json(target)
+
+
+def click_url_hosts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Click records and distinct users per host of the clicked URL (the text before the first
+    ``/``, lower-cased), to see which sites searches lead to."""
+    host = F.lower(F.substring_index(F.regexp_replace("click_url", r"^[A-Za-z][A-Za-z0-9+.-]*://", ""), "/", 1))
+    return (_records(spark, source_dir).groupBy(host.alias("host"))
+            .agg(F.count("*").alias("clicks"), F.count_distinct("user_id").alias("users")))
+
+
+CLICK_URL_HOSTS_SQL = "WITH " + CLICK_RECORDS_SQL + r"""
+SELECT lower(split_part(regexp_replace(click_url, '^[A-Za-z][A-Za-z0-9+.-]*://', ''), '/', 1)) AS host,
+       count(*) AS clicks, count(DISTINCT user_id) AS users
+FROM click_records GROUP BY 1"""

@@ -60,11 +60,11 @@ def approx_distinct_sessions_by_province(spark: SparkSession, source_dir: str, r
 
 EVENTS_SQL = r"""
 event_fields AS (
-  SELECT topic_partition, topic_offset,
+  SELECT topic_partition, topic_offset, ingest_ts,
          string_split(regexp_replace(regexp_replace(value, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), ',+$', ''), ',') AS a
   FROM search_messages WHERE value IS NOT NULL),
 events AS (
-  SELECT topic_partition, topic_offset, a[1] AS session_id, a[2] AS ip, a[3] AS dt, a[4] AS keyword,
+  SELECT topic_partition, topic_offset, ingest_ts, a[1] AS session_id, a[2] AS ip, a[3] AS dt, a[4] AS keyword,
          CASE WHEN regexp_full_match(a[3], '[0-9]{17}') THEN try_strptime(a[3], '%Y%m%d%H%M%S%g')
               WHEN regexp_full_match(a[3], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{5}')
               THEN try_strptime(a[3], '%Y-%m-%d %H:%M:%S%g') END AS event_time,
@@ -90,3 +90,41 @@ SELECT province, keyword, count(*) AS n FROM enriched GROUP BY ALL"""
 SESSIONS_PER_PROVINCE_DAY_SQL = "WITH " + EVENTS_SQL + """
 SELECT province, CAST(event_time AS DATE) AS day, count(DISTINCT session_id) AS sessions, count(*) AS searches
 FROM enriched WHERE event_time IS NOT NULL GROUP BY ALL"""
+
+
+# --------------------------------------------------------------------------- topic health
+
+def late_search_share(spark: SparkSession, source_dir: str, lateness: str = "1 hour") -> DataFrame:
+    """Per UTC day of arrival: well-formed events with an event time, how many arrived more than
+    ``lateness`` after their event time, and that share. Shows producer lag, and how much a
+    watermark of that size would drop."""
+    e = _events(spark, source_dir).where(F.col("event_time").isNotNull())
+    late = F.col("ingest_ts") > F.col("event_time") + F.expr(f"INTERVAL {lateness}")
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("ingest_ts").cast("timestamp")) / 86_400_000_000)
+                                .cast("int"))
+    return (e.groupBy(day.alias("day"))
+            .agg(F.count("*").alias("events"), F.count_if(late).alias("late"))
+            .withColumn("late_share", F.col("late") / F.col("events")))
+
+
+def retried_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per topic partition: messages with a value, distinct values, and retries (messages whose
+    exact value already appeared at an earlier offset of the same partition)."""
+    msgs = read_lines(spark, source_dir, "search_messages", "topic_partition", "topic_offset") \
+        .where(F.col("value").isNotNull())
+    per_value = msgs.groupBy("topic_partition", "value").agg(F.count("*").alias("copies"))
+    return (per_value.groupBy("topic_partition")
+            .agg(F.sum("copies").cast("bigint").alias("messages"), F.count("*").alias("distinct_values"))
+            .withColumn("retries", F.col("messages") - F.col("distinct_values")))
+
+
+LATE_SEARCH_SHARE_SQL = "WITH " + EVENTS_SQL + """
+SELECT CAST(ingest_ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS events,
+       count(*) FILTER (WHERE ingest_ts > event_time + INTERVAL 1 HOUR) AS late,
+       count(*) FILTER (WHERE ingest_ts > event_time + INTERVAL 1 HOUR) / count(*) AS late_share
+FROM events WHERE event_time IS NOT NULL GROUP BY 1"""
+
+RETRIED_MESSAGES_SQL = """
+SELECT topic_partition, count(*) AS messages, count(DISTINCT value) AS distinct_values,
+       count(*) - count(DISTINCT value) AS retries
+FROM search_messages WHERE value IS NOT NULL GROUP BY topic_partition"""
