@@ -41,8 +41,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads ``SparkContext.getCheckpointDir()`` or the ``spark.checkpoint.dir`` setting. When neither
-    is set (a local test session), a fresh folder under the system temp directory is made and
-    registered, so later calls in the same session agree.
+    is set, a local-mode session gets a fresh folder under the system temp directory (registered,
+    so later calls agree); a cluster session must name shared storage and gets an error instead.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,6 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         import tempfile
 
         configured = tempfile.mkdtemp(prefix="logloom-ckpt-")

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logloom.functions.network import ipv4_to_long
 from logloom.functions.text import tokens
-from logloom.operators.geo import listed_by_prefix, region_ranges
+from logloom.operators.geo import enrich_ip_region, region_ranges
 from logloom.operators.records import parse_search_events
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -170,16 +170,13 @@ def merged_word_count(*streams: DataFrame) -> DataFrame:
 
 def region_lines(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     """Well-formed messages as ``session,ip,datetime,keyword,province,city`` lines (empty text
-    when the address matches no range). The static range table is broadcast, so each task builds
-    the lookup once for all its rows; it is listed by /16 prefix to join on equality."""
+    when the address matches no range). The static range table goes through the checked
+    broadcast of :func:`logloom.operators.geo.enrich_ip_region`, so each task builds the lookup
+    once for all its rows."""
     events = (valid_events(messages).select("topic_partition", "topic_offset", "session_id", "ip", "datetime",
                                             "keyword")
               .withColumn("_ip", ipv4_to_long(F.col("ip"))))
-    listed = F.broadcast(listed_by_prefix(region_ranges(ranges)).select(
-        "_prefix", F.col("ip_start").alias("_lo"), F.col("ip_end").alias("_hi"), "province", "city"))
-    ip = F.col("_ip")
-    joined = events.join(listed, (F.shiftright(ip, 16) == listed["_prefix"]) & (ip >= listed["_lo"])
-                         & (ip <= listed["_hi"]), "left")
+    joined = enrich_ip_region(events, region_ranges(ranges), ip_num_col="_ip")
     line = F.concat_ws(",", "session_id", "ip", "datetime", "keyword",
                        F.coalesce("province", F.lit("")), F.coalesce("city", F.lit("")))
     return joined.select("topic_partition", "topic_offset", line.alias("value"))
