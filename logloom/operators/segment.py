@@ -5,37 +5,40 @@ any other character (``+``, punctuation, spaces) only separates. Non-Han runs ar
 are. A Han run is cut left to right: at each position the longest lexicon word starting there is
 taken, or a single character when none does.
 
-How it runs, for a log of any size:
-
-1. The caller aggregates its records to *distinct* texts with a weight (a count), so a popular
-   query is segmented once however often it was searched.
-2. Runs are extracted with ``regexp_extract_all`` and the weights summed per distinct run.
-3. Each distinct Han run is segmented once: every (position, length) substring up to the longest
-   lexicon word is matched against the lexicon by an equi-join (a broadcast hash join when the
-   word list is small, a shuffle join otherwise), the longest match per position is kept, and a
-   ``aggregate`` higher-order function walks the positions greedily. The per-run arrays are as long
-   as one query, never as large as the data.
-4. Keyword occurrences are the run weights times the number of times the keyword appears in the
-   run's cut, summed per keyword (and per any grouping key the caller passes).
+How it runs, for a log of any size, as one straight plan (no self-join, so the log is scanned once):
+
+1. The caller aggregates its records to distinct texts with a weight (a count), so a popular
+   query is handled once however often it was searched.
+2. Runs are extracted with ``regexp_extract_all`` and the weights summed per distinct run (and
+   per grouping key, if any).
+3. For every run, each (position, length) piece up to the longest lexicon word is matched against
+   the lexicon by an equi-join: a broadcast hash join when Spark's size estimate of the word list
+   allows, a shuffle join otherwise.
+4. The matches of one run are gathered (at most one query's positions times the longest word,
+   never more) and walked greedily by an ``aggregate`` higher-order function in the JVM.
+5. The cut words carry their run's weight into the final sum per keyword.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Maximal Han runs, or maximal runs of letters/digits that are not Han (Java regex syntax).
 KEYWORD_RUN = r"\p{IsHan}+|[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
 HAN_START = r"^\p{IsHan}"
 
+# Greedy walk over a run's matches (pos, len): from position 1, take the longest match starting at
+# the current position and jump past it.
 _GREEDY_WALK = """
 aggregate(
   sequence(1, length(run)),
   named_struct('nxt', 1, 'cuts', cast(array() as array<struct<pos:int,len:int>>)),
   (acc, i) -> if(i = acc.nxt,
-                 named_struct('nxt', i + coalesce(longest[i], 1),
-                              'cuts', array_append(acc.cuts,
-                                                   named_struct('pos', i, 'len', coalesce(longest[i], 1)))),
+                 named_struct('nxt', i + array_max(transform(filter(matches, m -> m.pos = i), m -> m.len)),
+                              'cuts', array_append(acc.cuts, named_struct(
+                                  'pos', i,
+                                  'len', array_max(transform(filter(matches, m -> m.pos = i), m -> m.len))))),
                  acc),
   acc -> acc.cuts)
 """
@@ -46,97 +49,55 @@ def lexicon_words(lexicon: DataFrame, col: str = "word") -> DataFrame:
     return lexicon.select(F.col(col).alias("word")).where(F.length("word") > 0).distinct()
 
 
-def han_run_cuts(runs: DataFrame, lexicon: DataFrame, max_word_length: int | None = None) -> DataFrame:
-    """Greedy longest-match cut of distinct Han runs: ``run, cuts array<struct<pos,len>>``."""
+def cut_runs(runs: DataFrame, lexicon: DataFrame, carry: list[str]) -> DataFrame:
+    """Cut each row's ``run``: ``*carry, run, cuts array<struct<pos,len>>``. A Han run is cut by
+    greedy longest match against the lexicon; any other run is one piece. ``carry`` columns must
+    identify the row together with ``run`` (they travel along and group the matches)."""
     words = lexicon_words(lexicon)
-    if max_word_length is None:
-        max_word_length = words.agg(F.max(F.length("word"))).first()[0] or 1
-    runs = runs.select("run").distinct()
-    # Every substring of length 2..max starting at each position (length 1 is the fallback).
-    starts = runs.select("run", F.explode(F.sequence(F.lit(1), F.length("run"))).alias("pos"))
-    span = F.least(F.lit(max_word_length), F.length("run") - F.col("pos") + 1)
-    cands = (starts.where(span >= 2)
-             .select("run", "pos", F.explode(F.sequence(F.lit(2), span)).alias("len"))
-             .withColumn("word", F.substring("run", F.col("pos"), F.col("len"))))
-    matched = cands.join(words, "word", "left_semi")
-    longest = (matched.groupBy("run", "pos").agg(F.max("len").alias("len"))
-               .groupBy("run").agg(F.map_from_entries(F.collect_list(F.struct("pos", "len"))).alias("longest")))
-    return (runs.join(longest, "run", "left")
-            .select("run", F.coalesce("longest", F.create_map().cast("map<int,int>")).alias("longest"))
-            .select("run", F.expr(_GREEDY_WALK).alias("cuts")))
-
-
-def segment_han_runs(runs: DataFrame, lexicon: DataFrame, max_word_length: int | None = None) -> DataFrame:
-    """Cut distinct Han runs (column ``run``) into words: ``run, word, mult`` where ``mult`` is how
-    often ``word`` occurs in the run's cut."""
-    cuts = han_run_cuts(runs, lexicon, max_word_length)
-    return (cuts.select("run", F.explode("cuts").alias("cut"))
-            .select("run", F.substring("run", F.col("cut.pos"), F.col("cut.len")).alias("word"))
-            .groupBy("run", "word").agg(F.count("*").alias("mult")))
-
-
-# Greedy walk where a run may have several matches per position: take the longest at each cut.
-_GREEDY_WALK_MATCHES = """
-aggregate(
-  sequence(1, length(run)),
-  named_struct('nxt', 1, 'cuts', cast(array() as array<struct<pos:int,len:int>>)),
-  (acc, i) -> if(i = acc.nxt,
-                 named_struct('nxt', i + array_max(transform(filter(matches, m -> m.pos = i), m -> m.len)),
-                              'cuts', array_append(acc.cuts, named_struct(
-                                  'pos', i,
-                                  'len', array_max(transform(filter(matches, m -> m.pos = i), m -> m.len))))),
-                 acc),
-  acc -> acc.cuts)
-"""
+    max_len = words.agg(F.max(F.length("word"))).first()[0] or 1
+    is_han = F.col("run").rlike(HAN_START)
+    span = F.when(is_han, F.least(F.lit(max_len), F.length("run") - F.col("pos") + 1)).otherwise(F.length("run"))
+    starts = runs.select(*carry, "run", is_han.alias("_han"),
+                         F.explode(F.when(is_han, F.sequence(F.lit(1), F.length("run"))).otherwise(F.array(F.lit(1))))
+                         .alias("pos"))
+    pieces = (starts.select(*carry, "run", "_han", "pos",
+                            F.explode(F.when(F.col("_han"), F.sequence(F.lit(1), span)).otherwise(F.array(span)))
+                            .alias("len"))
+              .withColumn("piece", F.substring("run", F.col("pos"), F.col("len"))))
+    # Length-1 pieces always qualify; a non-Han run is one piece, its whole length.
+    marked = words.select(F.col("word").alias("piece"), F.lit(True).alias("_in_lexicon"))
+    kept = (pieces.join(marked, "piece", "left")
+            .where((F.col("len") == 1) | ~F.col("_han") | F.col("_in_lexicon").isNotNull()))
+    gathered = kept.groupBy(*carry, "run").agg(F.collect_list(F.struct("pos", "len")).alias("matches"))
+    return gathered.select(*carry, "run", F.expr(_GREEDY_WALK).alias("cuts"))
+
+
+def _runs_of(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(KEYWORD_RUN), 0)
 
 
 def keyword_occurrences(texts: DataFrame, lexicon: DataFrame, text_col: str = "query_words",
                         weight_col: str = "weight", keys: tuple[str, ...] = ()) -> DataFrame:
     """Keyword occurrence counts ``*keys, keyword, n`` for texts weighted by ``weight_col``.
 
-    ``texts`` should already be aggregated to distinct ``(*keys, text)`` with a count weight. The
-    plan is one straight line (no self-join, so the input is scanned once): runs are summed per
-    ``(*keys, run)``; each Han run's candidate words are matched against the lexicon (a broadcast
-    hash join when Spark's size estimate of the word list allows, else a shuffle join); the
-    matches of one run are gathered (at most one query's positions times the longest word) and
-    walked greedily; the cut words carry the run's weight into the final sum.
+    ``texts`` should already be aggregated to distinct ``(*keys, text)`` with a count weight.
     """
-    words = lexicon_words(lexicon)
-    max_len = words.agg(F.max(F.length("word"))).first()[0] or 1
-    runs = (texts.select(*keys, F.col(weight_col).alias("_w"),
-                         F.explode(F.regexp_extract_all(F.col(text_col), F.lit(KEYWORD_RUN), 0)).alias("run"))
+    runs = (texts.select(*keys, F.col(weight_col).alias("_w"), F.explode(_runs_of(F.col(text_col))).alias("run"))
             .groupBy(*keys, "run").agg(F.sum("_w").alias("_w")))
-    is_han = F.col("run").rlike(HAN_START)
-    # Length-1 pieces always qualify; a non-Han run is one piece, its whole length.
-    span = F.when(is_han, F.least(F.lit(max_len), F.length("run") - F.col("pos") + 1)).otherwise(F.length("run"))
-    starts = runs.select(*keys, "run", "_w", is_han.alias("_han"),
-                         F.explode(F.when(is_han, F.sequence(F.lit(1), F.length("run"))).otherwise(F.array(F.lit(1))))
-                         .alias("pos"))
-    cands = (starts.select(*keys, "run", "_w", "_han", "pos",
-                           F.explode(F.when(F.col("_han"), F.sequence(F.lit(1), span)).otherwise(F.array(span)))
-                           .alias("len"))
-             .withColumn("piece", F.substring("run", F.col("pos"), F.col("len"))))
-    marked = words.select(F.col("word").alias("piece"), F.lit(True).alias("_in_lexicon"))
-    kept = (cands.join(marked, "piece", "left")
-            .where((F.col("len") == 1) | ~F.col("_han") | F.col("_in_lexicon").isNotNull()))
-    gathered = kept.groupBy(*keys, "run", "_w").agg(F.collect_list(F.struct("pos", "len")).alias("matches"))
-    cut = gathered.select(*keys, "run", "_w", F.explode(F.expr(_GREEDY_WALK_MATCHES)).alias("c"))
-    return (cut.select(*keys, F.substring("run", F.col("c.pos"), F.col("c.len")).alias("keyword"), "_w")
+    cuts = cut_runs(runs, lexicon, [*keys, "_w"])
+    return (cuts.select(*keys, "run", "_w", F.explode("cuts").alias("c"))
+            .select(*keys, F.substring("run", F.col("c.pos"), F.col("c.len")).alias("keyword"), "_w")
             .groupBy(*keys, "keyword").agg(F.sum("_w").cast("bigint").alias("n")))
 
 
 def segment_text(texts: DataFrame, lexicon: DataFrame, text_col: str = "query_words") -> DataFrame:
     """Keywords of each distinct text, in order: ``text, keywords array<string>``. For inspection and
     tests; the counting path is :func:`keyword_occurrences`."""
-    distinct = texts.select(F.col(text_col).alias("text")).distinct()
-    runs = distinct.select("text", F.posexplode(F.regexp_extract_all("text", F.lit(KEYWORD_RUN), 0))
-                           .alias("run_no", "run"))
-    cuts = han_run_cuts(runs.where(F.col("run").rlike(HAN_START)), lexicon)
-    pieces = (runs.join(cuts, "run", "left")
-              .select("text", "run_no",
-                      F.when(F.col("cuts").isNull(), F.array("run"))
-                      .otherwise(F.transform("cuts", lambda c: F.substring(F.col("run"), c["pos"], c["len"])))
-                      .alias("words")))
+    runs = (texts.select(F.col(text_col).alias("text")).distinct()
+            .select("text", F.posexplode(_runs_of(F.col("text"))).alias("run_no", "run")))
+    cuts = cut_runs(runs, lexicon, ["text", "run_no"])
+    pieces = cuts.select("text", "run_no",
+                         F.transform("cuts", lambda c: F.substring(F.col("run"), c["pos"], c["len"])).alias("words"))
     return (pieces.groupBy("text")
             .agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("run_no", "words"))),
                                        lambda s: s["words"])).alias("keywords")))

@@ -1,7 +1,7 @@
 """Physical plans: parsers stay in the JVM, top-k avoids a global sort, scans read only what they need."""
 
 from logloom.operators.records import device_entries, parse_click_log, parse_ratings, parse_search_events
-from logloom.plans import clicklog, ratings
+from logloom.plans import clicklog, ratings, searches, staff
 from logloom.sources.tables import read_table
 from tests.compare import data_dir
 
@@ -28,11 +28,24 @@ def test_top_k_without_global_sort(spark):
     assert "Exchange rangepartitioning" not in p
 
 
-def test_scan_prunes_columns(spark):
+def test_scans_read_only_needed_columns_and_push_filters(spark):
     folder = data_dir("sf0.001")
-    df = clicklog.searches_by_hour(spark, folder)
-    df.collect()
-    formatted = df._jdf.queryExecution().executedPlan().toString()
-    assert "line_id:bigint,value:string" in formatted or "value:string" in formatted
-    p = plan(ratings.item_rating_histogram(spark, folder))
-    assert "HashAggregate" in p and "partial_count" in p
+    p = plan(staff.employees_per_department(spark, folder))
+    # employees: only deptno and sal are read, and the NULL-key filter reaches the scan
+    assert "ReadSchema: struct<deptno:int,sal:double>" in p or "struct<deptno:int,sal:double>" in p
+    assert "IsNotNull(deptno)" in p
+    p = plan(staff.employees_inner_dept(spark, folder))
+    assert "hiredate" not in p and "sal:double" not in p
+
+
+def test_keyword_pipeline_scans_the_log_once_without_python(spark):
+    folder = data_dir("sf0.001")
+    p = plan(clicklog.keyword_counts(spark, folder))
+    assert p.count("query_log.parquet") == 1
+    assert "EvalPython" not in p and "NestedLoop" not in p
+
+
+def test_region_report_joins_on_prefix(spark):
+    folder = data_dir("sf0.001")
+    p = plan(searches.keyword_counts_by_province(spark, folder))
+    assert "BroadcastHashJoin" in p and "NestedLoop" not in p
