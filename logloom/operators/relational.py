@@ -1,8 +1,8 @@
 """Joins, set operations and bag helpers over DataFrames.
 
-Set semantics follow the record-at-a-time originals: ``subtract_rows`` keeps the duplicates of
-the left side (``[3,3,6,6] - [3] = [6,6]``), which neither ``subtract`` (distinct) nor
-``exceptAll`` (multiset) gives.
+``subtract_rows`` is a bag minus a set: it keeps the duplicates of the left side
+(``[3,3,6,6] - [3] = [6,6]``), which neither ``subtract`` (distinct) nor ``exceptAll`` (multiset)
+gives.
 """
 
 from __future__ import annotations

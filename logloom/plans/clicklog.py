@@ -230,7 +230,7 @@ def search_log_report(spark: SparkSession, source_dir: str, k: int = 10) -> Data
     return spark.createDataFrame(report.top_keywords, "rank int, keyword string, n bigint")
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- the same results in DuckDB SQL
 
 CLICK_RECORDS_SQL = r"""
 click_fields AS (

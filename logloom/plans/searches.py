@@ -56,7 +56,7 @@ def approx_distinct_sessions_by_province(spark: SparkSession, source_dir: str, r
             .agg(F.approx_count_distinct("session_id", rsd).alias("sessions")))
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- the same results in DuckDB SQL
 
 EVENTS_SQL = r"""
 event_fields AS (

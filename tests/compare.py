@@ -1,4 +1,4 @@
-"""Run a DuckDB reference query over a folder of parquet tables and compare it with a Spark result."""
+"""Run a DuckDB statement over a folder of parquet tables and compare its rows with a Spark result."""
 
 from __future__ import annotations
 

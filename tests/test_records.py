@@ -12,7 +12,7 @@ def lines(spark, values, extra=None):
     return spark.createDataFrame(rows, schema)
 
 
-def test_click_log_recorded_line_and_dirt(spark):
+def test_click_log_line_and_malformed_lines(spark):
     values = [
         "00:00:00\t2982199073774412\t[360安全卫士]\t8 3\tdownload.it.com.cn/softweb/software/",
         "13:45:59\t0123\t[a+b]\t1 1\tu.example/x",            # leading zero kept
@@ -74,7 +74,7 @@ def test_device_log_flag_orders_counters(spark):
                        (3, 2, "1", "u6", 5, 6), (7, 1, "1", "u7", 1, 2)]
 
 
-def test_order_json_recorded_rows(spark):
+def test_order_json_rows(spark):
     values = ['{"areaName":"北京","category":"平板电脑","id":1,"money":"1450","timestamp":"2019-05-08T01:03.00Z"}',
               '{"areaName":null,"category":"手机","id":2,"money":1450,"timestamp":"2019-05-08T01:01.00Z","x":1}',
               '{"areaName":"上海","category":"电脑","id":4,"mo',

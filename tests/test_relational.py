@@ -13,7 +13,7 @@ def ints(spark, xs):
     return spark.createDataFrame([(x,) for x in xs], "x int")
 
 
-def test_joins_recorded_fixture(spark):
+def test_joins_on_small_tables(spark):
     emp = spark.createDataFrame([(1001, "zhangsan"), (1002, "lisi"), (1003, "wangwu"), (1004, "zhaoliu")],
                                 "deptno int, ename string")
     dept = spark.createDataFrame([(1001, "sales"), (1002, "tech")], "deptno int, dname string")
@@ -29,7 +29,7 @@ def test_left_join_default_keeps_matched_null(spark):
     assert got == {"a": None, "b": "?"}
 
 
-def test_set_operations_recorded_fixture(spark):
+def test_set_operations_on_small_lists(spark):
     a, b = ints(spark, [3, 6, 9]), ints(spark, [2, 1, 3])
     assert union_all(a, b).count() == 6
     assert union_distinct(a, b).count() == 5

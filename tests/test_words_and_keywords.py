@@ -8,7 +8,7 @@ def text(spark, values):
     return spark.createDataFrame([(v,) for v in values], "value string")
 
 
-def test_word_count_recorded_input(spark):
+def test_word_count_three_lines(spark):
     df = text(spark, ["hadoop scala hive spark scala sql sql", "hadoop scala spark hdfs hive spark",
                       "spark hdfs spark hdfs scala hive spark"])
     assert dict(word_count(df).collect()) == {"spark": 6, "scala": 4, "hdfs": 3, "hive": 3, "hadoop": 2, "sql": 2}
@@ -20,7 +20,6 @@ def test_blank_null_tabs_case_and_punctuation(spark):
 
 
 def test_stop_symbols_dropped_and_counted(spark):
-    # 28 kept and 8 dropped, from the recorded symbol counts
     words = ["spark"] * 11 + ["hive"] * 6 + ["mapreduce"] * 4 + ["hadoop"] * 3 + ["sql"] * 2 + ["hdfs"] * 2 \
         + ["!"] * 4 + ["#"] * 2 + [","] + ["%"]
     df = text(spark, [" ".join(words[i:i + 5]) for i in range(0, len(words), 5)] + ["spark! ? &"])
