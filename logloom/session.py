@@ -31,12 +31,6 @@ def build_session(master: str | None = None, app_name: str = "logloom", shuffle_
     return builder.getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Event times in the inputs carry no zone and are read as UTC; render them in UTC too."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
