@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def save_to_catalog(df: DataFrame, database: str, table: str, mode: str = "overwrite",
+def save_to_catalog(df: DataFrame, database: str, table: str, mode: str = "errorifexists",
                     path: str | None = None) -> str:
     """Save ``df`` as ``database.table`` (creating the database if needed); returns the name.
 
