@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logloom.functions.numbers import decimal_number, strict_int, strict_long
-from logloom.functions.text import WHITESPACE_RUN, split_fields, strip_trailing, trim_control
+from logloom.functions.text import split_fields, strip_trailing, trim_control
 from logloom.functions.times import event_time, order_time
 
 CLICK_COLUMNS = ["query_time", "user_id", "query_words", "result_rank", "click_rank", "click_url"]
@@ -54,8 +54,8 @@ def parse_delimited(lines: DataFrame, pattern: str, schema: T.StructType, value_
            .where(F.size("_f") == n)
            .select(*keep, *typed))
     if on_error == "drop":
-        out = out.where(F.greatest(*[F.col(f.name).isNull().cast("int") for f in schema.fields]) == 0) \
-            if n > 1 else out.where(F.col(schema.fields[0].name).isNotNull())
+        for field in schema.fields:
+            out = out.where(F.col(field.name).isNotNull())
     return out
 
 

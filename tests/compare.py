@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import os
-import re
 from decimal import Decimal
 
 import duckdb

@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from logloom.sources import files
 from logloom.sources.cells import scan_cells, write_cells

@@ -1,7 +1,5 @@
 """Record extraction on small hand-made lines, including malformed ones."""
 
-from pyspark.sql import functions as F
-
 from logloom.operators.records import (device_entries, device_first_entry, parse_click_log, parse_order_json,
                                        parse_ratings, parse_search_events, activity_fields)
 
