@@ -91,13 +91,15 @@ def keyword_occurrences(texts: DataFrame, lexicon: DataFrame, text_col: str = "q
 
 
 def segment_text(texts: DataFrame, lexicon: DataFrame, text_col: str = "query_words") -> DataFrame:
-    """Keywords of each distinct text, in order: ``text, keywords array<string>``. For inspection and
-    tests; the counting path is :func:`keyword_occurrences`."""
-    runs = (texts.select(F.col(text_col).alias("text")).distinct()
-            .select("text", F.posexplode(_runs_of(F.col("text"))).alias("run_no", "run")))
+    """Keywords of each distinct text, in order: ``text, keywords array<string>`` (empty when a text
+    has none). For inspection and tests; the counting path is :func:`keyword_occurrences`."""
+    distinct = texts.select(F.col(text_col).alias("text")).distinct()
+    runs = distinct.select("text", F.posexplode(_runs_of(F.col("text"))).alias("run_no", "run"))
     cuts = cut_runs(runs, lexicon, ["text", "run_no"])
     pieces = cuts.select("text", "run_no",
                          F.transform("cuts", lambda c: F.substring(F.col("run"), c["pos"], c["len"])).alias("words"))
-    return (pieces.groupBy("text")
-            .agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("run_no", "words"))),
-                                       lambda s: s["words"])).alias("keywords")))
+    keywords = (pieces.groupBy("text")
+                .agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("run_no", "words"))),
+                                           lambda s: s["words"])).alias("keywords")))
+    return distinct.join(keywords, "text", "left").select(
+        "text", F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords"))

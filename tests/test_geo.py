@@ -1,5 +1,7 @@
 """Range enrichment by IPv4 address: boundaries, malformed input and the join's plan."""
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from logloom.functions.network import ipv4_to_long
@@ -39,3 +41,19 @@ def test_range_join_is_a_hash_join(spark):
     events = spark.createDataFrame([(1, 5)], "k int, ip_num bigint")
     plan = enrich_ip_region(events, ranges(spark))._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.integers(0, 2**32 - 1).map(to_ip),
+                          st.text(alphabet="0123456789.", max_size=16)), min_size=1, max_size=30))
+def test_ipv4_parsing_equals_python(spark, texts):
+    import ipaddress
+
+    def expected(t):
+        parts = t.split(".")
+        if len(parts) != 4 or not all(p.isdigit() and int(p) <= 255 for p in parts):
+            return None
+        return int(ipaddress.IPv4Address(".".join(str(int(p)) for p in parts)))
+
+    df = spark.createDataFrame([(t,) for t in texts], "ip string")
+    assert [r[0] for r in df.select(ipv4_to_long(F.col("ip"))).collect()] == [expected(t) for t in texts]

@@ -103,3 +103,17 @@ def test_region_lines_and_merged_word_count(spark):
     merged = jobs.merged_word_count(stream_files(spark, a, "value string"), stream_files(spark, b, "value string"))
     jobs.run_to_end(merged.writeStream.outputMode("complete").foreachBatch(jobs.batch_folder_writer(out)), ckpt)
     assert dict(jobs.read_latest_batch(spark, out, "word string, n bigint").collect()) == {"x": 2, "y": 2}
+
+
+def test_region_etl_restart_writes_each_message_once(spark):
+    src, ckpt, out = fresh("src"), fresh("ckpt"), fresh("out")
+    ranges = spark.createDataFrame([(0, 4294967295, "c|a|P|C|i")], "ip_start bigint, ip_end bigint, region string")
+    add_batch(spark, src, [message(0, 1, "a"), message(1, 2, "b")])
+    jobs.start_region_etl(stream(spark, src), ranges, ckpt, out).awaitTermination()
+    jobs.start_region_etl(stream(spark, src), ranges, ckpt, out).awaitTermination()   # nothing new
+    add_batch(spark, src, [message(2, 3, "c")])
+    jobs.start_region_etl(stream(spark, src), ranges, ckpt, out).awaitTermination()
+    got = jobs.read_appended(spark, out, "topic_offset bigint, value string").collect()
+    assert sorted(r.topic_offset for r in got) == [0, 1, 2]
+    assert all(r.value.endswith(",P,C") for r in got)
+    assert sorted(os.listdir(out)) == ["batch_id=0", "batch_id=1"]

@@ -1,5 +1,8 @@
 """Word counts, the stop filter and keyword segmentation on literal inputs."""
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from logloom.operators.segment import keyword_occurrences, segment_text
 from logloom.operators.words import count_stop_tokens, stop_table, top_words, word_count, word_count_filtered
 
@@ -50,3 +53,33 @@ def test_segmentation_takes_longest_match_greedily(spark):
     texts = spark.createDataFrame([("甲乙丙丁",)], "query_words string")
     # longest at position 1 is 甲乙丙, then 丁; not 甲乙 + 丙丁
     assert segment_text(texts, lex).first().keywords == ["甲乙丙", "丁"]
+
+
+def greedy(text, lexicon):
+    """Plain-Python statement of the keyword rule, for comparison."""
+    import re
+
+    out = []
+    for run in re.findall(r"[一-鿿]+|[A-Za-z0-9]+", text):
+        if not re.match(r"[一-鿿]", run):
+            out.append(run)
+            continue
+        i = 0
+        while i < len(run):
+            best = max((w for w in lexicon if run.startswith(w, i)), key=len, default=run[i])
+            out.append(best)
+            i += len(best)
+    return out
+
+
+HAN = "安全卫士中国人民"
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.text(alphabet=HAN + "ab+ ", min_size=1, max_size=12), min_size=1, max_size=8),
+       st.lists(st.text(alphabet=HAN, min_size=1, max_size=4), max_size=8))
+def test_segmentation_equals_greedy_statement(spark, texts, words):
+    lex = spark.createDataFrame([(w,) for w in words], "word string")
+    df = spark.createDataFrame([(t,) for t in texts], "query_words string")
+    got = {r.text: r.keywords for r in segment_text(df, lex).collect()}
+    assert got == {t: greedy(t, set(words)) for t in set(texts)}
