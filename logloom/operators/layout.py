@@ -70,7 +70,10 @@ def spread_narrow(df: DataFrame, *keys: str) -> DataFrame:
     and is returned unchanged, so this never adds a shuffle at scale. ``keys`` should be unique
     (a line id) so the spread is even.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < target
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return df
-    return df.repartition(target, *keys)
+    return df.repartition(target, *keys) if narrow else df
