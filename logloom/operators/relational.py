@@ -70,7 +70,8 @@ def expand_counts(counts: DataFrame, count_col: str, chunk: int = 100_000) -> Da
     """Turn ``(..., count)`` rows back into ``count`` copies of each row, without the count column.
 
     A key holding a large share of the data is not expanded in one task: each row is first split
-    into chunks of at most ``chunk`` copies, the chunks are spread over all partitions, and only
+    into chunks of at most ``chunk`` copies, the chunks are spread round-robin over a fixed number
+    of partitions (a repartition by number, which adaptive execution does not merge), and only
     then expanded.
     """
     cols = [c for c in counts.columns if c != count_col]
@@ -110,7 +111,8 @@ def sides_intersect(df: DataFrame, cols: list[str], in_a: Column, in_b: Column)
     return side_counts(df, cols, in_a, in_b).where((F.col("n_a") > 0) & (F.col("n_b") > 0)).select(*cols)
 
 
-def sides_subtract(df: DataFrame, cols: list[str], in_a: Column, in_b: Column) -> DataFrame:
-    """A's rows whose value never occurs in B, keeping A's duplicates (expanded back from counts)."""
+def sides_subtract(df: DataFrame, cols: list[str], in_a: Column, in_b: Column, chunk: int = 100_000) -> DataFrame:
+    """A's rows whose value never occurs in B, keeping A's duplicates (expanded back from counts
+    in chunks of at most ``chunk`` rows, see :func:`expand_counts`)."""
     only_a = side_counts(df, cols, in_a, in_b).where((F.col("n_a") > 0) & (F.col("n_b") == 0))
-    return expand_counts(only_a.select(*cols, "n_a"), "n_a")
+    return expand_counts(only_a.select(*cols, "n_a"), "n_a", chunk)
