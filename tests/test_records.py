@@ -1,5 +1,10 @@
 """Record extraction on small hand-made lines, including malformed ones."""
 
+import re
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from logloom.operators.records import (device_entries, device_first_entry, parse_click_log, parse_order_json,
                                        parse_ratings, parse_search_events, activity_fields)
 
@@ -89,3 +94,68 @@ def test_activity_fields_nested_and_malformed(spark):
     out = {r.line_id: (r.id, r.type, r.actor_url) for r in activity_fields(lines(spark, values)).collect()}
     assert out == {0: ("7", "PushEvent", "https://x/a"), 1: ("8", "ForkEvent", None), 2: ("9", "WatchEvent", None),
                    3: (None, None, None)}
+
+
+# ---------------------------------------------------------------- generated lines against the stated rules
+
+WS = st.sampled_from([" ", "\t", "  ", "\t ", "\r", "\x0b"])
+RANK = st.sampled_from(["1", "8", "-", "x", "+3", "-2", "2147483648", "007", ""])
+WORD = st.sampled_from(["[360安全卫士]", "[a+b]", "[two words]", "query", "[", "]]", "1"])
+
+
+def click_rule(line):
+    """The click-log rule in plain Python."""
+    if line is None:
+        return None
+    f = re.split(r"[ \t\n\x0b\f\r]+", line.strip("".join(chr(c) for c in range(33))))
+    if len(f) != 6:
+        return None
+    ranks = []
+    for r in f[3:5]:
+        if not re.fullmatch(r"[+-]?[0-9]+", r) or not -2**31 <= int(r) < 2**31:
+            return None
+        ranks.append(int(r))
+    return (f[0], f[1], f[2].replace("[", "").replace("]", ""), ranks[0], ranks[1], f[5])
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["", " ", "\t"]), WORD, WS, RANK, WS, RANK, st.sampled_from(["", "\t", " \r"])),
+                min_size=1, max_size=25))
+def test_click_parser_equals_rule(spark, parts):
+    values = [f"{lead}13:45:59\tu1\t{q}{w1}{r1}{w2}{r2}\tsite/x{tail}" for lead, q, w1, r1, w2, r2, tail in parts]
+    got = {r.line_id: tuple(r)[1:] for r in parse_click_log(lines(spark, values)).collect()}
+    want = {i: click_rule(v) for i, v in enumerate(values) if click_rule(v) is not None}
+    assert got == want
+
+
+NUM = st.sampled_from(["3", "4.5", ".5", "3.", "1e1", "four", "3..5", "", "n/a", "-1", "inf", "NaN"])
+TS = st.sampled_from(["1546302873", "1546302873 ", "x", "", "99999999999999999999", "-5"])
+
+
+def rating_rule(src, line):
+    sep = "\t" if src == "ratings.tsv" else "::"
+    body = line.strip("".join(chr(c) for c in range(33)))
+    while body.endswith(sep):
+        body = body[: -len(sep)]
+    f = body.split(sep)
+    if len(f) != 4:
+        return None
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", f[2]):
+        return None
+    if not re.fullmatch(r"[+-]?[0-9]+", f[3]) or not -2**63 <= int(f[3]) < 2**63:
+        return None
+    return (f[0], f[1], float(f[2]), int(f[3]))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["ratings.dat", "ratings.tsv"]), NUM, TS, st.sampled_from(["", "::", "\t", " "])),
+                min_size=1, max_size=25))
+def test_rating_parser_equals_rule(spark, parts):
+    rows = []
+    for src, num, ts, tail in parts:
+        sep = "\t" if src == "ratings.tsv" else "::"
+        rows.append((src, sep.join(["7", "42", num, ts]) + tail))
+    df = spark.createDataFrame([(i, v, s) for i, (s, v) in enumerate(rows)], "line_id bigint, value string, src_file string")
+    got = {r.line_id: (r.user_id, r.item_id, r.rating, r.ts) for r in parse_ratings(df).collect()}
+    want = {i: rating_rule(s, v) for i, (s, v) in enumerate(rows) if rating_rule(s, v) is not None}
+    assert got == want
