@@ -54,9 +54,10 @@ def cut_runs(runs: DataFrame, lexicon: DataFrame, carry: list[str]) -> DataFrame
     greedy longest match against the lexicon; any other run is one piece. ``carry`` columns must
     identify the row together with ``run`` (they travel along and group the matches)."""
     words = lexicon_words(lexicon)
-    max_len = words.agg(F.max(F.length("word"))).first()[0] or 1
+    # Longest word as a scalar subquery: computed once when the query runs, not while planning.
+    max_len = F.coalesce(words.agg(F.max(F.length("word"))).scalar(), F.lit(1))
     is_han = F.col("run").rlike(HAN_START)
-    span = F.when(is_han, F.least(F.lit(max_len), F.length("run") - F.col("pos") + 1)).otherwise(F.length("run"))
+    span = F.when(is_han, F.least(max_len, F.length("run") - F.col("pos") + 1)).otherwise(F.length("run"))
     starts = runs.select(*carry, "run", is_han.alias("_han"),
                          F.explode(F.when(is_han, F.sequence(F.lit(1), F.length("run"))).otherwise(F.array(F.lit(1))))
                          .alias("pos"))

@@ -41,9 +41,13 @@ def batch_folder_writer(out_path: str, fmt: str = "json") -> BatchFn:
     """foreachBatch function: write each non-empty batch to ``out_path/batch_id=N`` (overwrite)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.write.mode("overwrite").format(fmt).save(f"{out_path}/batch_id={batch_id}")
+        # The emptiness check and the write read the same computed batch.
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                batch.write.mode("overwrite").format(fmt).save(f"{out_path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
 
     return write
 
