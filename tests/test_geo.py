@@ -1,4 +1,7 @@
-"""Range enrichment by IPv4 address: boundaries, malformed input and the join's plan."""
+"""Range enrichment by IPv4 address: boundaries, malformed input and the join's plan.
+
+All addresses and region names are made up for the test.
+"""
 
 from hypothesis import given, settings
 from hypothesis import strategies as st

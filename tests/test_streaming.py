@@ -1,4 +1,7 @@
-"""Streaming jobs over folders of files: several micro-batches, restarts from the checkpoint."""
+"""Streaming jobs over folders of files: several micro-batches, restarts from the checkpoint.
+
+Messages, sessions and addresses are made up for the test.
+"""
 
 import datetime as dt
 import os
