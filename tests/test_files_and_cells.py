@@ -69,3 +69,12 @@ def test_cells_latest_write_wins(spark):
     write_cells(spark, spark.createDataFrame([("spark", 12)], "word string, count long"), root, "word")
     got = sorted(map(tuple, scan_cells(spark, root).collect()))
     assert got == [("hive", "info", "count", "6"), ("spark", "info", "count", "12")]
+
+
+def test_text_scan_reads_gzip(spark):
+    import gzip
+
+    base = fresh()
+    with gzip.open(f"{base}/lines.txt.gz", "wt", encoding="utf-8") as f:
+        f.write("spark hive\n安全 卫士\n")
+    assert [r.value for r in files.scan_text(spark, f"{base}/lines.txt.gz").collect()] == ["spark hive", "安全 卫士"]
