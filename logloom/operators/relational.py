@@ -20,7 +20,8 @@ def join_inner(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFr
     return left.join(right, on, "inner")
 
 
-def join_left(left: DataFrame, right: DataFrame, on: str | list[str], defaults: dict[str, object] | None = None) -> DataFrame:
+def join_left(left: DataFrame, right: DataFrame, on: str | list[str],
+              defaults: dict[str, object] | None = None) -> DataFrame:
     """Left outer equi-join; right-side columns of unmatched rows take ``defaults`` where given.
 
     A match marker decides, so a right row whose value equals the default, or is NULL, keeps it.

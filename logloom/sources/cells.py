@@ -36,7 +36,8 @@ def write_cells(spark: SparkSession, df: DataFrame, root: str, row_key: str, fam
     table.commit(upsert_by_key(table.read(CELL_SCHEMA), cells, CELL_KEY))
 
 
-def scan_cells(spark: SparkSession, root: str, fmt: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
+def scan_cells(spark: SparkSession, root: str, fmt: str | None = None,
+               options: dict[str, str] | None = None) -> DataFrame:
     """Full scan decoded to text: ``row_key, family, qualifier, value``."""
     if fmt is None:
         raw = SnapshotTable(spark, root).read(CELL_SCHEMA)

@@ -77,4 +77,5 @@ def test_text_scan_reads_gzip(spark):
     base = fresh()
     with gzip.open(f"{base}/lines.txt.gz", "wt", encoding="utf-8") as f:
         f.write("spark hive\n安全 卫士\n")
-    assert [r.value for r in files.scan_text(spark, f"{base}/lines.txt.gz").collect()] == ["spark hive", "安全 卫士"]
+    got = [r.value for r in files.scan_text(spark, f"{base}/lines.txt.gz").collect()]
+    assert got == ["spark hive", "安全 卫士"]

@@ -123,8 +123,8 @@ def click_rule(line):
 
 
 @settings(max_examples=8, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from(["", " ", "\t"]), WORD, WS, RANK, WS, RANK, st.sampled_from(["", "\t", " \r"])),
-                min_size=1, max_size=25))
+@given(st.lists(st.tuples(st.sampled_from(["", " ", "\t"]), WORD, WS, RANK, WS, RANK,
+                          st.sampled_from(["", "\t", " \r"])), min_size=1, max_size=25))
 def test_click_parser_equals_rule(spark, parts):
     values = [f"{lead}13:45:59\tu1\t{q}{w1}{r1}{w2}{r2}\tsite/x{tail}" for lead, q, w1, r1, w2, r2, tail in parts]
     got = {r.line_id: tuple(r)[1:] for r in parse_click_log(lines(spark, values)).collect()}
@@ -152,8 +152,8 @@ def rating_rule(src, line):
 
 
 @settings(max_examples=8, deadline=None)
-@given(st.lists(st.tuples(st.sampled_from(["ratings.dat", "ratings.tsv"]), NUM, TS, st.sampled_from(["", "::", "\t", " "])),
-                min_size=1, max_size=25))
+@given(st.lists(st.tuples(st.sampled_from(["ratings.dat", "ratings.tsv"]), NUM, TS,
+                          st.sampled_from(["", "::", "\t", " "])), min_size=1, max_size=25))
 def test_rating_parser_equals_rule(spark, parts):
     rows = []
     for src, num, ts, tail in parts:
