@@ -8,6 +8,8 @@ one row per partition in the shuffle, not one per occurrence.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -56,6 +58,31 @@ def word_count_filtered(lines: DataFrame, stop: DataFrame, col: str = "value") -
     return counts, totals
 
 
+@dataclass
+class FilteredCounts:
+    """Word counts without stop tokens, with the kept and dropped occurrence totals."""
+
+    counts: DataFrame
+    kept: int
+    dropped: int
+
+
+def filtered_word_count_once(lines: DataFrame, stop: DataFrame, col: str = "value") -> FilteredCounts:
+    """Word counts without stop tokens and both totals from a single pass over the lines: the
+    marked grouping is saved once to the checkpoint folder, the totals are aggregated from that
+    copy and the counts are read from it. Being aggregates, the totals stay exact when tasks are
+    retried."""
+    from logloom.operators.layout import checkpoint_table
+    from logloom.session import checkpoint_root
+
+    checkpoint_root(lines.sparkSession)
+    marked = checkpoint_table(stop_token_split(lines, stop, col))
+    totals = marked.agg(
+        F.coalesce(F.sum(F.when(~F.col("is_stop"), F.col("n"))), F.lit(0)).alias("kept"),
+        F.coalesce(F.sum(F.when(F.col("is_stop"), F.col("n"))), F.lit(0)).alias("dropped")).first()
+    return FilteredCounts(marked.where(~F.col("is_stop")).select("word", "n"), int(totals.kept), int(totals.dropped))
+
+
 def stop_token_split(lines: DataFrame, stop: DataFrame, col: str = "value") -> DataFrame:
     """Token counts with an ``is_stop`` mark: ``word, n, is_stop``."""
     counts = word_count(lines, col)

@@ -4,7 +4,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from logloom.operators.segment import keyword_occurrences, segment_text
-from logloom.operators.words import count_stop_tokens, stop_table, top_words, word_count, word_count_filtered
+from logloom.operators.words import (count_stop_tokens, filtered_word_count_once, stop_table, top_words, word_count,
+                                    word_count_filtered)
 
 
 def text(spark, values):
@@ -31,6 +32,8 @@ def test_stop_symbols_dropped_and_counted(spark):
     assert "!" not in got and got["spark!"] == 1 and got["?"] == 1 and got["&"] == 1
     assert tuple(totals.first()) == (31, 8)
     assert tuple(count_stop_tokens(df, stop_table(spark)).first()) == (31, 8)
+    once = filtered_word_count_once(df, stop_table(spark))
+    assert (once.kept, once.dropped) == (31, 8) and dict(once.counts.collect()) == got
 
 
 def test_top_words_ties_by_word(spark):
