@@ -15,7 +15,19 @@ from logloom.functions.numbers import decimal_number, strict_int, strict_long
 from logloom.functions.text import split_fields, strip_trailing, trim_control
 from logloom.functions.times import event_time, order_time
 
-CLICK_COLUMNS = ["query_time", "user_id", "query_words", "result_rank", "click_rank", "click_url"]
+# Raw-line tables as stored, and the typed records the parsers return.
+LOG_LINES = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("value", T.StringType())])
+RATING_LINES = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("src_file", T.StringType()),
+                             T.StructField("value", T.StringType())])
+CLICK_RECORD = T.StructType([
+    T.StructField("line_id", T.LongType()), T.StructField("query_time", T.StringType()),
+    T.StructField("user_id", T.StringType()), T.StructField("query_words", T.StringType()),
+    T.StructField("result_rank", T.IntegerType()), T.StructField("click_rank", T.IntegerType()),
+    T.StructField("click_url", T.StringType())])
+RATING_RECORD = T.StructType([
+    T.StructField("line_id", T.LongType()), T.StructField("user_id", T.StringType()),
+    T.StructField("item_id", T.StringType()), T.StructField("rating", T.DoubleType()),
+    T.StructField("ts", T.LongType()), T.StructField("rating_text", T.StringType())])
 
 
 def computed_once(df: DataFrame, expr: Column, name: str, keep: tuple[str, ...] | list[str]) -> DataFrame:
@@ -83,8 +95,8 @@ def click_log_fields(lines: DataFrame) -> DataFrame:
 
 
 def parse_click_log(lines: DataFrame) -> DataFrame:
-    """Valid click records: ``line_id, query_time, user_id, query_words, result_rank, click_rank, click_url``."""
-    return click_log_fields(lines).where("valid").drop("valid")
+    """Valid click records, typed as :data:`CLICK_RECORD`."""
+    return click_log_fields(lines).where("valid").drop("valid").to(CLICK_RECORD)
 
 
 def hour_of(query_time: Column | str = "query_time") -> Column:
@@ -124,7 +136,8 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
                    strict_long(F.get("_f", 3)).alias("ts"),
                    F.get("_f", 2).alias("rating_text"),
                    F.size("_f").alias("_n"))
-    return out.where((F.col("_n") == 4) & F.col("rating").isNotNull() & F.col("ts").isNotNull()).drop("_n")
+    return out.where((F.col("_n") == 4) & F.col("rating").isNotNull() & F.col("ts").isNotNull()).drop("_n") \
+        .to(RATING_RECORD)
 
 
 # --------------------------------------------------------------------------- search events

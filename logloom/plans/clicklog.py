@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators.layout import cached, checkpoint_table, repartition_rows, tag_partition
-from logloom.operators.records import click_log_fields, hour_of, minute_of, parse_click_log
+from logloom.operators.records import LOG_LINES, click_log_fields, hour_of, minute_of, parse_click_log
 from logloom.operators.relational import sides_intersect, sides_subtract, sides_union_all, sides_union_distinct
 from logloom.operators.segment import keyword_occurrences
 from logloom.operators.words import ranked
@@ -27,7 +27,7 @@ AFTERNOON_HOURS = [f"{h:02d}" for h in range(12, 24)]
 
 
 def _records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return parse_click_log(read_lines(spark, source_dir, "query_log"))
+    return parse_click_log(read_lines(spark, source_dir, "query_log", schema=LOG_LINES))
 
 
 # --------------------------------------------------------------------------- DataFrame operators
@@ -115,7 +115,7 @@ def top_hours(spark: SparkSession, source_dir: str, k: int = 24) -> DataFrame:
 
 def count_log_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid records and all input lines, in one pass."""
-    fields = click_log_fields(read_lines(spark, source_dir, "query_log"))
+    fields = click_log_fields(read_lines(spark, source_dir, "query_log", schema=LOG_LINES))
     return fields.agg(F.count_if("valid").alias("n_records"), F.count("*").alias("n_lines"))
 
 

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder``; column pruning and filters reach the parquet scan."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read table ``name`` from ``folder``; column pruning and filters reach the parquet scan.
+    With ``schema`` the columns and types are declared rather than taken from the files."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_lines(spark: SparkSession, folder: str, name: str, *keys: str) -> DataFrame:
-    """Read a raw-line table for parsing, spread over the cores when it scans too narrowly
-    (see :func:`logloom.operators.layout.spread_narrow`)."""
+def read_lines(spark: SparkSession, folder: str, name: str, *keys: str,
+               schema: StructType | str | None = None) -> DataFrame:
+    """Read a raw-line table for parsing (with a declared ``schema`` when given), spread over the
+    cores when it scans too narrowly (see :func:`logloom.operators.layout.spread_narrow`)."""
     from logloom.operators.layout import spread_narrow
 
-    return spread_narrow(read_table(spark, folder, name), *(keys or ("line_id",)))
+    return spread_narrow(read_table(spark, folder, name, schema), *(keys or ("line_id",)))
