@@ -41,8 +41,10 @@ def enrich_ip_region(events: DataFrame, ranges: DataFrame, ip_num_col: str = "ip
     listed = listed_by_prefix(ranges).select(
         F.col("_prefix"), F.col("ip_start").alias("_lo"), F.col("ip_end").alias("_hi"), *extra)
     if broadcast is None:
-        broadcast = ranges.count() <= BROADCAST_RANGE_ROWS
-    if broadcast:
+        from logloom.operators.layout import broadcast_if_small
+
+        listed = broadcast_if_small(listed, BROADCAST_RANGE_ROWS + 65_536)
+    elif broadcast:
         listed = F.broadcast(listed)
     ip = F.col(ip_num_col)
     cond = (F.shiftright(ip, 16) == listed["_prefix"]) & (ip >= listed["_lo"]) & (ip <= listed["_hi"])

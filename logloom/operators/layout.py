@@ -77,3 +77,11 @@ def spread_narrow(df: DataFrame, *keys: str) -> DataFrame:
         # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return df
     return df.repartition(target, *keys) if narrow else df
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcasting only when its row count is at most ``max_rows`` (one small
+    counting job); a larger table is returned unmarked and joins by shuffle instead."""
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() <= max_rows else df
