@@ -225,6 +225,7 @@ def json_object(value: Column, schema: T.StructType) -> Column:
 
 
 def is_complete_object(parsed: Column) -> Column:
+    """True for a line that parsed as one complete JSON object."""
     return parsed.isNotNull() & parsed["_corrupt"].isNull()
 
 

@@ -17,6 +17,7 @@ UNKNOWN_NAME = "未知"
 
 
 def join_inner(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:
+    """Inner equi-join: only rows with a match on both sides."""
     return left.join(right, on, "inner")
 
 
@@ -46,6 +47,7 @@ def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows found in either input, each once."""
     return a.unionByName(b).distinct()
 
 
@@ -104,6 +106,7 @@ def sides_union_all(df: DataFrame, cols: list[str], in_a: Column, in_b: Column)
 
 
 def sides_union_distinct(df: DataFrame, cols: list[str], in_a: Column, in_b: Column) -> DataFrame:
+    """Distinct values found on either side (one scan, one aggregation)."""
     return df.where(in_a | in_b).select(*cols).distinct()
 
 

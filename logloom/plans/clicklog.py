@@ -40,10 +40,12 @@ def keyword_counts_of(records: DataFrame, lexicon: DataFrame, keys: tuple[str, .
 
 
 def top_keywords_of(records: DataFrame, lexicon: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent keywords: ``rank, keyword, n``, ties by keyword."""
     return ranked(keyword_counts_of(records, lexicon), [F.desc("n"), F.asc("keyword")], k)
 
 
 def user_query_clicks_of(records: DataFrame) -> DataFrame:
+    """Click records per (user, query): ``user_id, query_words, clicks``."""
     return records.groupBy("user_id", "query_words").agg(F.count("*").alias("clicks"))
 
 
@@ -79,37 +81,45 @@ def keyword_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_keywords(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The ten most frequent search keywords, numbered."""
     return top_keywords_of(_records(spark, source_dir), read_table(spark, source_dir, "lexicon"), k)
 
 
 def keyword_counts_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keyword occurrences per hour of day, to follow search trends through the day."""
     recs = _records(spark, source_dir).withColumn("hour", hour_of())
     return keyword_counts_of(recs, read_table(spark, source_dir, "lexicon"), ("hour",)) \
         .select("hour", "keyword", "n")
 
 
 def user_query_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Click records per user and query."""
     return user_query_clicks_of(_records(spark, source_dir))
 
 
 def top_user_queries(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The user and query pairs with the most click records, numbered."""
     return ranked(user_query_clicks_of(_records(spark, source_dir)),
                   [F.desc("clicks"), F.asc("user_id"), F.asc("query_words")], k)
 
 
 def click_stats(spark: SparkSession, source_dir: str, scale: int | None = 2) -> DataFrame:
+    """Maximum, minimum and mean click records per user and query."""
     return click_stats_of(_records(spark, source_dir), scale)
 
 
 def searches_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Search records per hour of day (records, not distinct users)."""
     return searches_by_time_of(_records(spark, source_dir), "hour")
 
 
 def searches_by_minute(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Search records per minute of the hour, summed over all hours."""
     return searches_by_time_of(_records(spark, source_dir), "minute")
 
 
 def top_hours(spark: SparkSession, source_dir: str, k: int = 24) -> DataFrame:
+    """Hours of day ranked by search volume."""
     return ranked(searches_by_time_of(_records(spark, source_dir), "hour"), [F.desc("n"), F.asc("hour")], k)
 
 
@@ -120,6 +130,7 @@ def count_log_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def distinct_log_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct click record once (lines differing only in padding or brackets collapse)."""
     return _records(spark, source_dir).select("query_time", "user_id", "query_words", "result_rank",
                                               "click_rank", "click_url").distinct()
 
@@ -138,6 +149,7 @@ def top_users_by_searches(spark: SparkSession, source_dir: str, k: int = 10) ->
 
 
 def click_rank_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Click records per result rank and click order, to see where users click."""
     return _records(spark, source_dir).groupBy("result_rank", "click_rank").agg(F.count("*").alias("n"))
 
 
@@ -153,6 +165,7 @@ def union_all_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def union_distinct_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users who searched in the morning or the afternoon, each once."""
     return sides_union_distinct(*_halves(spark, source_dir))
 
 
@@ -186,6 +199,7 @@ def approx_click_quantiles(spark: SparkSession, source_dir: str, accuracy: int =
 
 
 def repartition_log(spark: SparkSession, source_dir: str, n: int = 8) -> DataFrame:
+    """The parsed log in ``n`` partitions; rows unchanged."""
     return repartition_rows(_records(spark, source_dir), n)
 
 
@@ -198,6 +212,7 @@ def checkpoint_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tag_log_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The parsed log with each row's partition number."""
     return tag_partition(_records(spark, source_dir))
 
 

@@ -29,16 +29,19 @@ def _enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parse_search_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed search events: session, address, UTC event time and keyword."""
     return _events(spark, source_dir).select("topic_partition", "topic_offset", "session_id", "ip",
                                              "event_time", "keyword")
 
 
 def enrich_ip_region_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Search events with the province and city of the range holding their address."""
     return _enriched(spark, source_dir).select("topic_partition", "topic_offset", "session_id", "ip", "ip_num",
                                                "keyword", "province", "city")
 
 
 def keyword_counts_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Searches per province and keyword (unmatched addresses form a NULL province)."""
     return _enriched(spark, source_dir).groupBy("province", "keyword").agg(F.count("*").alias("n"))
 
 
@@ -52,6 +55,7 @@ def sessions_per_province_day(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def approx_distinct_sessions_by_province(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct sessions per province."""
     return (_enriched(spark, source_dir).groupBy("province")
             .agg(F.approx_count_distinct("session_id", rsd).alias("sessions")))
 

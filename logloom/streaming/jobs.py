@@ -164,6 +164,7 @@ def read_appended(spark: SparkSession, out_path: str, schema: str) -> DataFrame:
 # --------------------------------------------------------------------------- word count over merged streams
 
 def merged_word_count(*streams: DataFrame) -> DataFrame:
+    """Running word count over streams of one schema merged into one."""
     from logloom.streaming.sources import stream_union
 
     merged = stream_union(*[s.select("value") for s in streams])
