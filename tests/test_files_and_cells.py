@@ -79,3 +79,24 @@ def test_text_scan_reads_gzip(spark):
         f.write("spark hive\n安全 卫士\n")
     got = [r.value for r in files.scan_text(spark, f"{base}/lines.txt.gz").collect()]
     assert got == ["spark hive", "安全 卫士"]
+
+
+def test_catalog_save_never_replaces_a_table(spark):
+    from logloom.sources.catalog import save_to_catalog, scan_catalog_sql, scan_catalog_table
+
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "empno long, ename string")
+    name = save_to_catalog(df, "logloom_test", "t_" + os.path.basename(fresh()).replace("-", "_"), path=fresh() + "/t")
+    assert sorted(map(tuple, scan_catalog_table(spark, name).collect()), key=str) == \
+        sorted(map(tuple, scan_catalog_sql(spark, name).collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    with pytest.raises(Exception):
+        save_to_catalog(df, "logloom_test", name.split(".")[1].strip("`"))
+
+
+def test_json_lines_with_inferred_schema(spark):
+    base = fresh()
+    with open(f"{base}/a.json", "w") as f:
+        f.write('{"id": 1, "type": "PushEvent", "actor": {"url": "u1"}}\n{"id": 2, "type": null}\n')
+    df = files.scan_json(spark, f"{base}/a.json")
+    assert sorted(df.columns) == ["actor", "id", "type"]
+    assert sorted((r.id, r.type, r.actor.url if r.actor else None) for r in df.collect()) == \
+        [(1, "PushEvent", "u1"), (2, None, None)]
