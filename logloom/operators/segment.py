@@ -61,9 +61,10 @@ def cut_runs(runs: DataFrame, lexicon: DataFrame, carry: list[str]) -> DataFrame
     starts = runs.select(*carry, "run", is_han.alias("_han"),
                          F.explode(F.when(is_han, F.sequence(F.lit(1), F.length("run"))).otherwise(F.array(F.lit(1))))
                          .alias("pos"))
-    pieces = (starts.select(*carry, "run", "_han", "pos",
-                            F.explode(F.when(F.col("_han"), F.sequence(F.lit(1), span)).otherwise(F.array(span)))
-                            .alias("len"))
+    spans = starts.withColumn("_span", span)
+    pieces = (spans.select(*carry, "run", "_han", "pos",
+                           F.explode(F.when(F.col("_han"), F.sequence(F.lit(1), F.col("_span")))
+                                     .otherwise(F.array(F.col("_span")))).alias("len"))
               .withColumn("piece", F.substring("run", F.col("pos"), F.col("len"))))
     # Length-1 pieces always qualify; a non-Han run is one piece, its whole length.
     marked = words.select(F.col("word").alias("piece"), F.lit(True).alias("_in_lexicon"))
