@@ -79,7 +79,7 @@ def expand_counts(counts: DataFrame, count_col: str, chunk: int = 100_000) -> Da
     """
     cols = [c for c in counts.columns if c != count_col]
     n = F.col(count_col)
-    chunks = counts.select(*cols, n.alias("_n"),
+    chunks = counts.where(n > 0).select(*cols, n.alias("_n"),
                            F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk).cast("bigint"))).alias("_c"))
     size = F.least(F.lit(chunk).cast("bigint"), F.col("_n") - F.col("_c") * chunk)
     spread = chunks.select(*cols, size.alias("_k"))

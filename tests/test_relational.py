@@ -51,7 +51,8 @@ def test_fold_sums(spark):
 
 
 def test_expand_counts_splits_large_counts(spark):
-    df = spark.createDataFrame([("hot", 25), ("cold", 1)], "k string, n long")
+    df = spark.createDataFrame([("hot", 25), ("cold", 1), ("none", 0), ("neg", -3), ("null", None)],
+                               "k string, n long")
     out = expand_counts(df, "n", chunk=4)
     assert out.columns == ["k"]
     assert dict(out.groupBy("k").count().collect()) == {"hot": 25, "cold": 1}
