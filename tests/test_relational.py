@@ -72,3 +72,18 @@ def test_one_scan_set_operations_equal_two_table_ones(spark, rows):
     assert bag(sides_union_distinct(df, ["user_id"], in_a, in_b)) == bag(union_distinct(a, b))
     assert bag(sides_intersect(df, ["user_id"], in_a, in_b)) == bag(intersect_rows(a, b))
     assert bag(sides_subtract(df, ["user_id"], in_a, in_b)) == bag(subtract_rows(a, b))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["u1", "u2", "u3"]), st.integers(0, 2)), max_size=20))
+def test_one_scan_set_operations_with_overlapping_sides(spark, rows):
+    df = spark.createDataFrame(rows, "user_id string, side int")
+    in_a, in_b = F.col("side") <= 1, F.col("side") >= 1
+    a, b = df.where(in_a).select("user_id"), df.where(in_b).select("user_id")
+
+    def bag(d):
+        return sorted(r[0] for r in d.collect())
+
+    assert bag(sides_union_all(df, ["user_id"], in_a, in_b)) == bag(union_all(a, b))
+    assert bag(sides_intersect(df, ["user_id"], in_a, in_b)) == bag(intersect_rows(a, b))
+    assert bag(sides_subtract(df, ["user_id"], in_a, in_b)) == bag(subtract_rows(a, b))
