@@ -7,13 +7,14 @@ four words has one shingle, the whole sequence; a text without words, or NULL, h
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 SHINGLE_WORDS = 5
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,20 +27,24 @@ _SEED = 0x9E3779B97F4A7C15
 
 # ---- column expressions -------------------------------------------------------------------------
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def words(text: Column) -> Column:
     """Array of the lower-cased words of ``text``; empty for NULL."""
     parts = F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), GAP)
     return F.filter(parts, lambda w: w != "")
 
 
-def shingle_hashes(word_array: Column, n: int = SHINGLE_WORDS) -> Column:
-    """Array of 64-bit hashes, one for each position of a run of ``n`` words (repeats kept)."""
-    size = F.size(word_array)
-    run = F.transform(F.sequence(F.lit(0), size - n),
-                      lambda i: F.xxhash64(*[F.get(word_array, i + k) for k in range(n)]))
-    return (F.when(size >= n, run)
-            .when(size > 0, F.array(F.xxhash64(F.array_join(word_array, " "))))
-            .otherwise(F.array().cast("array<bigint>")))
+def shingle_hashes(text: Column, n: int = SHINGLE_WORDS) -> Column:
+    """Array of 64-bit hashes of the shingles of ``text`` in order, repeats kept.
+
+    Explode it with ``explode_outer``: Spark checks the input of ``explode`` for emptiness first,
+    which would compute the hashes twice."""
+    return bound(words(text), lambda w: F.slice(F.transform(w, lambda _, i: F.xxhash64(F.slice(w, i + 1, n))),
+                                                F.lit(1), F.greatest(F.size(w) - (n - 1), F.lit(1))))
 
 
 # ---- numpy --------------------------------------------------------------------------------------
@@ -88,10 +93,11 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tup
         first = last
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, first_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of consecutive texts, and each text's offsets into them.
 
-    ``data`` and ``offsets`` are as given by :func:`text_chunks`."""
+    ``data`` and ``offsets`` are as given by :func:`text_chunks`. With ``first_bytes`` only the
+    beginnings of the words are hashed, so words that begin alike get the same hash."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
     inside, value = _byte_tables()
@@ -104,6 +110,8 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     ends = word.copy()
     ends[:-1] &= ~word[1:] | cut[1:-1]
     end = np.flatnonzero(ends)
+    if first_bytes is not None:
+        end = np.minimum(end, begin + (first_bytes - 1))
     size = max(CHUNK_BYTES * 2, 1 << int(len(data)).bit_length())
     up, down = _powers(size)
     total = value[data]
@@ -115,6 +123,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return mix(hashes), np.searchsorted(begin, offsets)
 
 
+@F.arrow_udf(LongType())
+def word_count(texts: pa.Array) -> pa.Array:
+    """Number of words of each text; 0 for NULL."""
+    sizes = [np.diff(word_hashes(data, offsets)[1]) for _, _, data, offsets in text_chunks(texts)]
+    return pa.array(np.concatenate([np.zeros(0, np.int64), *sizes]))
+
+
 def shingles_of(hashes: np.ndarray, n: int = SHINGLE_WORDS) -> np.ndarray:
     """Distinct shingle hashes, ascending, of one text given its word hashes."""
     if not len(hashes):
