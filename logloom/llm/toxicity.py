@@ -19,7 +19,7 @@ from logloom.llm.words import mix, text_chunks, word_hashes
 from logloom.sources.tables import read_table
 
 SAMPLE_ROWS = 4_000  # at most about so many toxic texts, and three times as many clean ones, are used to fit
-FEATURES = 500
+FEATURES = 1_200
 BEGINNINGS = (5, 7)  # bytes
 REJECT_PROBABILITY = 0.5
 
@@ -86,41 +86,36 @@ def with_severity(documents: DataFrame, labels: DataFrame, id_column: str = "doc
     fit; every whole text is scored. NULL and empty texts have no features. If no text is labelled toxic,
     or none clean, both columns are 0.
     """
-    labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").select(F.col("doc_id").alias("wanted"), (F.col("toxic") > 0).alias("bad")).distinct()
-
-    def sample(bad: bool, rows: int, known: np.ndarray | None) -> tuple[list[np.ndarray], int]:
-        part = labels.where(F.col("bad") == bad)
-        features = F.arrow_udf(lambda texts: pa.array([f.view(np.int64) for f in features_of(texts, known)], pa.list_(pa.int64())),
-                               ArrayType(LongType()))
-        chosen = documents.join(written(sample_of(part, rows, F.col("wanted")), "labelled"), F.col(id_column) == F.col("wanted"), "left_semi")
-        found = chosen.select(features(F.col(text_column)).alias("f")).toPandas()["f"]
-        return [np.asarray(f, np.int64).view(np.uint64) for f in found], part.count()
-
-    nothing = documents.withColumn("severity", F.lit(0.0)).withColumn("toxic", F.lit(0.0))
-    bad, n_bad = sample(True, sample_rows, None)
-    known, in_bad = np.unique(np.concatenate([np.zeros(0, np.uint64), *bad]), return_counts=True)
-    known, in_bad = known[in_bad >= 3], in_bad[in_bad >= 3]
-    clean, n_clean = sample(False, 3 * sample_rows, known)
-    if not len(known) or not clean:
-        return nothing
-    in_clean = np.bincount(np.searchsorted(known, np.concatenate(clean)), minlength=len(known))
-    telling = (in_bad / len(bad)) / ((in_clean + 1) / len(clean))
-    best = np.argsort(-np.where(telling >= 4, in_bad * np.log(np.maximum(telling, 1)), 0), kind="stable")[:FEATURES]
-    known = np.sort(known[best[telling[best] >= 4]])
-    if not len(known):
-        return nothing
-
-    def matrix(texts: list[np.ndarray]) -> np.ndarray:
-        x = np.zeros((len(texts), len(known)), np.float32)
-        for row, features in enumerate(texts):
-            x[row, np.searchsorted(known, np.intersect1d(features, known))] = 1
-        return x
-
-    x_bad = matrix(bad)
-    held = x_bad.sum(axis=1)
-    grade = np.concatenate([1 + (held > np.median(held)), np.zeros(len(clean), int)]).astype(int)
-    weight = np.concatenate([np.full(len(bad), n_bad / len(bad)), np.full(len(clean), n_clean / len(clean))])
-    weights, cuts = fit_ordinal(np.concatenate([x_bad, matrix(clean)]), grade, weight, 3)
+    labels = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+              .select(F.col("doc_id").alias("wanted"), (F.col("toxic") > 0).alias("bad")).distinct())
+    size = {bad: labels.where(F.col("bad") == bad).count() for bad in (True, False)}
+    chosen = written(sample_of(labels.where("bad"), sample_rows, F.col("wanted"))
+                     .union(sample_of(labels.where("NOT bad"), 3 * sample_rows, F.col("wanted"))), "labelled")
+    sample = documents.join(chosen, F.col(id_column) == F.col("wanted")).select("bad", F.col(text_column).alias("text"))
+    drawn = {bad: max(1, sample.where(F.col("bad") == bad).count()) for bad in (True, False)}
+
+    def feature_column(known: np.ndarray | None):
+        return F.arrow_udf(lambda texts: pa.array([f.view(np.int64) for f in features_of(texts, known)], pa.list_(pa.int64())),
+                           ArrayType(LongType()))(F.col("text"))
+
+    # features that are several times as frequent in toxic texts as in clean ones
+    telling = (F.col("in_bad") / drawn[True]) / ((F.col("in_clean") + 1) / drawn[False])
+    known = (sample.select("bad", F.explode_outer(feature_column(None)).alias("feature")).where("feature IS NOT NULL")
+             .groupBy("feature").agg(F.count_if("bad").alias("in_bad"), F.count_if(~F.col("bad")).alias("in_clean"))
+             .where((F.col("in_bad") >= 3) & (telling >= 4))
+             .orderBy(F.desc(F.col("in_bad") * F.log(telling)), "feature").limit(FEATURES).select("feature").toPandas())
+    known = np.sort(known["feature"].to_numpy(np.int64).view(np.uint64))
+    rows = sample.select("bad", feature_column(known).alias("features")).toPandas()
+    bad = rows["bad"].to_numpy(bool)
+    if not len(known) or bad.all():
+        return documents.withColumn("severity", F.lit(0.0)).withColumn("toxic", F.lit(0.0))
+
+    x = np.zeros((len(rows), len(known)), np.float32)
+    for row, features in enumerate(rows["features"]):
+        x[row, np.searchsorted(known, np.asarray(features, np.int64).view(np.uint64))] = 1
+    held = x.sum(axis=1)
+    grade = np.where(bad, 1 + (held > np.median(held[bad])), 0)
+    weights, cuts = fit_ordinal(x, grade, np.where(bad, size[True] / drawn[True], size[False] / drawn[False]), 3)
 
     @F.arrow_udf(ArrayType(DoubleType()))
     def above(texts: pa.Array) -> pa.Array:
