@@ -58,7 +58,7 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, weight: np.ndarray, grades: in
     sums = [np.zeros(len(w)), np.zeros(len(cut))]
     for _ in range(steps):
         # likelihood of a grade is the difference of two neighbouring probabilities
-        p = 1 / (1 + np.exp(-np.clip((x @ w)[:, None] - cut, -40, 40)))
+        p = 1 / (1 + np.exp(-np.clip((x @ w.astype(x.dtype))[:, None] - cut, -40, 40)))
         upper = np.column_stack([np.ones(len(x)), p])[np.arange(len(x)), grade]
         lower = np.column_stack([p, np.zeros(len(x))])[np.arange(len(x)), grade]
         chance = np.maximum(upper - lower, 1e-9)
@@ -70,7 +70,7 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, weight: np.ndarray, grades: in
         inner = grade < grades - 1
         at[rows[inner], grade[inner]] -= (slope[rows[inner], grade[inner]] / chance[inner])
         at *= weight[:, None]
-        for k, (value, g) in enumerate(((w, x.T @ at.sum(axis=1) - 1e-5 * w), (cut, -at.sum(axis=0)))):
+        for k, (value, g) in enumerate(((w, x.T @ at.sum(axis=1).astype(x.dtype) - 1e-5 * w), (cut, -at.sum(axis=0)))):
             sums[k] += g * g
             value += 0.3 * g / (np.sqrt(sums[k]) + 1e-9)
         cut = np.maximum.accumulate(cut + np.arange(len(cut)) * 1e-6)
