@@ -198,7 +198,7 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
     scored together. Without training texts every word is equally unlikely.
     """
     model, lexicon, tokens = learn(training.select(F.col(text_column).alias("text")))
-    frequent = lexicon.orderBy(F.desc("total"), "word").limit(LOCAL_WORDS).toPandas()
+    frequent = written(lexicon.orderBy(F.desc("total"), "word").limit(LOCAL_WORDS), "frequent-words").toPandas()
     parts = (documents.select(F.col(id_column).cast("bigint"), F.col(text_column))
              .mapInArrow(_score_frequent(model, frequent, tokens), "doc_id bigint, word bigint, class int, n_tokens bigint, n_known bigint, base double, score double"))
     weight = F.get(F.array(*map(F.lit, model.new_table().tolist())), F.col("class"))
