@@ -195,7 +195,7 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (a unigram model with 0.1 added to every count), ``score`` and
     ``perplexity``. A NULL text counts as empty: it has only its end. Rows that share an id, or have none, are
-    scored together. Without training texts every word is equally unlikely.
+    scored together. Without training texts both scores are 0.
     """
     model, lexicon, tokens = learn(training.select(F.col(text_column).alias("text")))
     frequent = written(lexicon.orderBy(F.desc("total"), "word").limit(LOCAL_WORDS), "frequent-words").toPandas()
