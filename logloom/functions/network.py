@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DOTTED = r"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)$"
+_DOTTED = r"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)\z"
 
 
 def ipv4_to_long(c: Column) -> Column:

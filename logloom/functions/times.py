@@ -12,9 +12,9 @@ def _utc(year: Column, month: Column, day: Column, hour: Column, minute: Column,
 
 def event_time(c: Column) -> Column:
     """Search-event time: ``yyyyMMddHHmmssSSS`` or ``yyyy-MM-dd HH:mm:ss`` directly followed by
-    three millisecond digits. Anything else, or an impossible date, is NULL."""
-    compact = c.rlike(r"^[0-9]{17}$")
-    dashed = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{5}$")
+    three millisecond digits. Anything else, or an impossible date or time (a second 60 too), is NULL."""
+    compact = c.rlike(r"^[0-9]{12}[0-5][0-9]{4}\z")
+    dashed = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]{4}\z")
 
     def part(start: int, length: int) -> Column:
         return F.substring(c, start, length).cast("int")
@@ -32,7 +32,7 @@ def event_time(c: Column) -> Column:
 
 def order_time(c: Column) -> Column:
     """Order time written ``yyyy-MM-dd'T'HH:mm.ss'Z'`` (minutes, a dot, seconds), UTC; else NULL."""
-    ok = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\.[0-9]{2}Z$")
+    ok = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\.[0-5][0-9]Z\z")
 
     def part(start: int, length: int) -> Column:
         return F.substring(c, start, length).cast("int")

@@ -12,9 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Range tables up to this many rows are broadcast (the listed table stays under rows + 65,536).
-BROADCAST_RANGE_ROWS = 2_000_000
-
 
 def region_ranges(ranges: DataFrame) -> DataFrame:
     """``ip_start, ip_end, region`` -> ``ip_start, ip_end, province, city`` (fields 3 and 4 of the
@@ -31,20 +28,16 @@ def listed_by_prefix(ranges: DataFrame) -> DataFrame:
 
 
 def enrich_ip_region(events: DataFrame, ranges: DataFrame, ip_num_col: str = "ip_num",
-                     broadcast: bool | None = None) -> DataFrame:
+                     broadcast: bool = False) -> DataFrame:
     """Left-join each event to the range holding ``ip_num_col``; adds every non-bound column of
     ``ranges`` (NULL when no range matches or the address is NULL). Events are never dropped.
 
-    ``broadcast=None`` checks the range table's row count against :data:`BROADCAST_RANGE_ROWS`.
+    Spark broadcasts the ranges if it estimates them small; ``broadcast=True`` asks for it in any case.
     """
     extra = [c for c in ranges.columns if c not in ("ip_start", "ip_end")]
     listed = listed_by_prefix(ranges).select(
         F.col("_prefix"), F.col("ip_start").alias("_lo"), F.col("ip_end").alias("_hi"), *extra)
-    if broadcast is None:
-        from logloom.operators.layout import broadcast_if_small
-
-        listed = broadcast_if_small(listed, BROADCAST_RANGE_ROWS + 65_536)
-    elif broadcast:
+    if broadcast:
         listed = F.broadcast(listed)
     ip = F.col(ip_num_col)
     cond = (F.shiftright(ip, 16) == listed["_prefix"]) & (ip >= listed["_lo"]) & (ip <= listed["_hi"])

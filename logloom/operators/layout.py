@@ -59,29 +59,3 @@ def foreach_sink(df: DataFrame, fn: Callable[[Iterable[Row]], None] | Callable[[
         df.foreach(fn)
     else:
         raise ValueError(f"per must be 'partition' or 'row', not {per!r}")
-
-
-def spread_narrow(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` over the session's default parallelism, but only when it has fewer
-    partitions than that.
-
-    Raw-line tables stored as a few large row groups scan in a few tasks, and all line parsing
-    would run there. A large table already scans in many more partitions than there are cores
-    and is returned unchanged, so this never adds a shuffle at scale. ``keys`` should be unique
-    (a line id) so the spread is even.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < target
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(target, *keys) if narrow else df
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcasting only when its row count is at most ``max_rows`` (one small
-    counting job); a larger table is returned unmarked and joins by shuffle instead."""
-    from pyspark.sql import functions as F
-
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -177,8 +177,8 @@ def _device_parts(lines: DataFrame) -> DataFrame:
 
 def _entry_columns(e: Column, id_type: Column) -> list[Column]:
     """Columns of one ``url,a,b`` entry already split on commas; ``_ok`` marks a good entry."""
-    c1 = F.when(F.get(e, 1).rlike(r"^[0-9]+$"), F.get(e, 1).try_cast("int"))
-    c2 = F.when(F.get(e, 2).rlike(r"^[0-9]+$"), F.get(e, 2).try_cast("int"))
+    c1 = F.when(F.get(e, 1).rlike(r"^[0-9]+\z"), F.get(e, 1).try_cast("int"))
+    c2 = F.when(F.get(e, 2).rlike(r"^[0-9]+\z"), F.get(e, 2).try_cast("int"))
     ok = (F.size(e) == 3) & c1.isNotNull() & c2.isNotNull()
     return [F.get(e, 0).alias("url_id"),
             F.when(id_type == "1", c1).otherwise(c2).alias("count_a"),
@@ -219,9 +219,13 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 
 def json_object(value: Column, schema: T.StructType) -> Column:
-    """Parse one JSON object per line. Every member is read as text (a JSON number keeps its digits),
-    so only malformed JSON lands in ``_corrupt``; see :func:`is_complete_object`."""
-    return F.from_json(value, schema, _JSON_OPTIONS)
+    """Parse one JSON object per line, with every member as text; see :func:`is_complete_object`.
+
+    A line that holds anything but one object (text after it, a second object, single quotes) is NULL:
+    ``from_json`` alone would take the first object and ignore the rest."""
+    alone = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    one_object = value.rlike(r"^\s*\{") & alone.isNotNull() & F.try_variant_get(alone, "$[1]", "string").isNull()
+    return F.when(one_object, F.from_json(value, schema, _JSON_OPTIONS))
 
 
 def is_complete_object(parsed: Column) -> Column:
@@ -233,7 +237,7 @@ def parse_order_json(lines: DataFrame) -> DataFrame:
     """Shop orders from JSON Lines: ``line_id, id, areaName, category, money, timestamp, order_ts``.
 
     Lines that are not one complete JSON object are dropped; ``id`` is BIGINT (NULL when it is not
-    an integer); ``money`` stays text as written (a JSON number keeps its digits)."""
+    an integer); ``money`` is text (long JSON fractions come in scientific notation)."""
     j = json_object(F.col("value"), ORDER_JSON_SCHEMA)
     return (computed_once(lines, j, "j", ["line_id"])
             .where(is_complete_object(F.col("j")))

@@ -19,9 +19,6 @@ from logloom.functions.text import tokens
 # The default stop symbols dropped by the filtered word count.
 DEFAULT_STOP_SYMBOLS = (",", ".", "!", "#", "$", "%")
 
-# Stop lists up to this many entries are broadcast; longer ones join by shuffle.
-BROADCAST_STOP_ROWS = 1_000_000
-
 
 def explode_tokens(lines: DataFrame, col: str = "value", out: str = "word", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per whitespace token of ``col`` (``flatMap``)."""
@@ -39,12 +36,9 @@ def stop_table(spark: SparkSession, stop: tuple[str, ...] | list[str] = DEFAULT_
 
 
 def drop_stop_tokens(token_rows: DataFrame, stop: DataFrame) -> DataFrame:
-    """Drop tokens exactly equal to a stop entry; ``word!`` stays. A stop list is normally a few
-    symbols and is broadcast (checked by its row count), so the filter needs no shuffle."""
-    from logloom.operators.layout import broadcast_if_small
-
-    return token_rows.join(broadcast_if_small(stop.select("word").distinct(), BROADCAST_STOP_ROWS), "word",
-                           "left_anti")
+    """Drop tokens exactly equal to a stop entry; ``word!`` stays. Spark broadcasts
+    a stop list that it estimates small."""
+    return token_rows.join(stop.select("word").distinct(), "word", "left_anti")
 
 
 def word_count_filtered(lines: DataFrame, stop: DataFrame, col: str = "value") -> tuple[DataFrame, DataFrame]:
@@ -91,10 +85,8 @@ def filtered_word_count_once(lines: DataFrame, stop: DataFrame, col: str = "valu
 
 def stop_token_split(lines: DataFrame, stop: DataFrame, col: str = "value") -> DataFrame:
     """Token counts with an ``is_stop`` mark: ``word, n, is_stop``."""
-    from logloom.operators.layout import broadcast_if_small
-
     counts = word_count(lines, col)
-    marks = broadcast_if_small(stop.select("word").distinct().withColumn("is_stop", F.lit(True)), BROADCAST_STOP_ROWS)
+    marks = stop.select("word").distinct().withColumn("is_stop", F.lit(True))
     return (counts.join(marks, "word", "left")
             .select("word", "n", F.coalesce("is_stop", F.lit(False)).alias("is_stop")))
 

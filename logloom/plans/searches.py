@@ -16,7 +16,7 @@ from logloom.sources.tables import read_lines, read_table
 
 
 def _events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return parse_search_events(read_lines(spark, source_dir, "search_messages", "topic_partition", "topic_offset"))
+    return parse_search_events(read_lines(spark, source_dir, "search_messages"))
 
 
 def enriched_events(events: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -114,7 +114,7 @@ def late_search_share(spark: SparkSession, source_dir: str, lateness: str = "1 h
 def retried_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per topic partition: messages with a value, distinct values, and retries (messages whose
     exact value already appeared at an earlier offset of the same partition)."""
-    msgs = read_lines(spark, source_dir, "search_messages", "topic_partition", "topic_offset") \
+    msgs = read_lines(spark, source_dir, "search_messages") \
         .where(F.col("value").isNotNull())
     per_value = msgs.groupBy("topic_partition", "value").agg(F.count("*").alias("copies"))
     return (per_value.groupBy("topic_partition")

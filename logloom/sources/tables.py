@@ -13,10 +13,6 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_lines(spark: SparkSession, folder: str, name: str, *keys: str,
-               schema: StructType | str | None = None) -> DataFrame:
-    """Read a raw-line table for parsing (with a declared ``schema`` when given), spread over the
-    cores when it scans too narrowly (see :func:`logloom.operators.layout.spread_narrow`)."""
-    from logloom.operators.layout import spread_narrow
-
-    return spread_narrow(read_table(spark, folder, name, schema), *(keys or ("line_id",)))
+def read_lines(spark: SparkSession, folder: str, name: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read a raw-line table for parsing, with a declared ``schema`` when given, partitioned as it is stored."""
+    return read_table(spark, folder, name, schema)

@@ -38,13 +38,14 @@ def run_to_end(writer, checkpoint: str) -> None:
 
 
 def batch_folder_writer(out_path: str, fmt: str = "json") -> BatchFn:
-    """foreachBatch function: write each non-empty batch to ``out_path/batch_id=N`` (overwrite)."""
+    """foreachBatch function: write each non-empty batch to ``out_path/batch_id=N`` (overwrite).
+    The first batch is written even if empty, so that readers find the folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # The emptiness check and the write read the same computed batch.
         batch.persist()
         try:
-            if not batch.isEmpty():
+            if batch_id == 0 or not batch.isEmpty():
                 batch.write.mode("overwrite").format(fmt).save(f"{out_path}/batch_id={batch_id}")
         finally:
             batch.unpersist()

@@ -1,8 +1,8 @@
-"""Partitioning behaviour that matters at scale: hot keys spread out, narrow scans spread, wide ones left alone."""
+"""Partitioning behaviour that matters at scale: hot keys spread out."""
 
 from pyspark.sql import functions as F
 
-from logloom.operators.layout import checkpoint_table, spread_narrow, tag_partition
+from logloom.operators.layout import checkpoint_table, tag_partition
 from logloom.operators.relational import sides_subtract
 
 
@@ -20,15 +20,6 @@ def test_hot_user_is_expanded_by_many_tasks(spark):
     assert len(per_part) > 1 and max(per_part.values()) <= 30_000 * 0.6
 
 
-def test_spread_narrow_only_when_narrow(spark):
-    narrow = spark.range(0, 1000, numPartitions=1)
-    spread = spread_narrow(narrow, "id")
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread_narrow(wide, "id") is wide
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-
-
 def test_checkpoint_cuts_lineage_and_keeps_rows(spark):
     df = spark.range(0, 100).withColumn("sq", F.col("id") * F.col("id"))
     saved = checkpoint_table(df.where("id % 3 = 0"))
