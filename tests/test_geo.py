@@ -40,10 +40,11 @@ def test_boundaries_and_unmatched(spark):
                    99: None}
 
 
-def test_range_join_is_a_hash_join(spark):
+def test_range_join_is_an_equi_join(spark):
     events = spark.createDataFrame([(1, 5)], "k int, ip_num bigint")
-    plan = enrich_ip_region(events, ranges(spark))._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "NestedLoop" not in plan
+    plan = lambda **how: enrich_ip_region(events, ranges(spark), **how)._jdf.queryExecution().executedPlan().toString()
+    for text, join in ((plan(), "SortMergeJoin"), (plan(broadcast=True), "BroadcastHashJoin")):
+        assert join in text and "NestedLoop" not in text and "Cartesian" not in text
 
 
 @settings(max_examples=10, deadline=None)
