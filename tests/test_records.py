@@ -16,7 +16,7 @@ def lines(spark, values, extra=None):
 
 
 def test_click_log_line_and_malformed_lines(spark):
-    # Log lines, user IDs and URLs are made up for the test; several are corrupted on purpose.
+    # Recorded sample lines beside some that are corrupted on purpose.
     values = [
         "00:00:00\t2982199073774412\t[360安全卫士]\t8 3\tdownload.it.com.cn/softweb/software/",
         "13:45:59\t0123\t[a+b]\t1 1\tu.example/x",            # leading zero kept
@@ -49,7 +49,7 @@ def test_ratings_both_layouts(spark):
 
 
 def test_search_events_formats_and_field_rule(spark):
-    # Sessions, addresses and keywords are made up for the test; some messages are malformed on purpose.
+    # Recorded sample messages beside some that are malformed on purpose.
     values = ["a1e44ac71488fccd,121.76.107.140,20210621154830895,weather",
               "ba2e1b8d1ed77c96,0.1.112.106,2021-06-22 20:34:28697,football",
               "s,1.2.3.4,20211321154830895,bad month",         # impossible date: NULL time, row kept
@@ -80,7 +80,7 @@ def test_device_log_flag_orders_counters(spark):
 
 
 def test_order_json_rows(spark):
-    # Orders are made up for the test; the third line is cut off on purpose.
+    # Recorded sample orders; the third line is cut off on purpose.
     values = ['{"areaName":"北京","category":"平板电脑","id":1,"money":"1450","timestamp":"2019-05-08T01:03.00Z"}',
               '{"areaName":null,"category":"手机","id":2,"money":1450,"timestamp":"2019-05-08T01:01.00Z","x":1}',
               '{"areaName":"上海","category":"电脑","id":4,"mo',
