@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from logloom.functions.json_text import json_object, member_integer, member_text
 from logloom.functions.numbers import decimal_number, strict_int, strict_long
 from logloom.functions.text import split_fields, strip_trailing, trim_control
 from logloom.functions.times import event_time, order_time
@@ -206,70 +207,31 @@ def device_entries(lines: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- JSON lines
 
-ORDER_JSON_SCHEMA = T.StructType([
-    T.StructField("areaName", T.StringType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("id", T.StringType()),
-    T.StructField("money", T.StringType()),
-    T.StructField("timestamp", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
-])
-
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-
-
-def json_object(value: Column, schema: T.StructType) -> Column:
-    """Parse one JSON object per line, with every member as text; see :func:`is_complete_object`.
-
-    A line that holds anything but one object (text after it, a second object, single quotes) is NULL:
-    ``from_json`` alone would take the first object and ignore the rest."""
-    alone = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
-    one_object = value.rlike(r"^\s*\{") & alone.isNotNull() & F.try_variant_get(alone, "$[1]", "string").isNull()
-    return F.when(one_object, F.from_json(value, schema, _JSON_OPTIONS))
-
-
-def is_complete_object(parsed: Column) -> Column:
-    """True for a line that parsed as one complete JSON object."""
-    return parsed.isNotNull() & parsed["_corrupt"].isNull()
+def order_fields(lines: DataFrame) -> DataFrame:
+    """Shop orders as :func:`parse_order_json` returns them, plus ``amount``: money as BIGINT when it is
+    a JSON number or a string of digits."""
+    order = F.col("j")
+    return (computed_once(lines, json_object(F.col("value")), "j", ["line_id"])
+            .where(order.isNotNull())
+            .select("line_id",
+                    strict_long(member_text(order, "$.id")).alias("id"),
+                    *[member_text(order, f"$.{c}").alias(c) for c in ("areaName", "category", "money", "timestamp")],
+                    member_integer(order, "$.money").alias("amount"))
+            .withColumn("order_ts", order_time(F.col("timestamp"))))
 
 
 def parse_order_json(lines: DataFrame) -> DataFrame:
     """Shop orders from JSON Lines: ``line_id, id, areaName, category, money, timestamp, order_ts``.
 
     Lines that are not one complete JSON object are dropped; ``id`` is BIGINT (NULL when it is not
-    an integer); ``money`` is text (long JSON fractions come in scientific notation)."""
-    j = json_object(F.col("value"), ORDER_JSON_SCHEMA)
-    return (computed_once(lines, j, "j", ["line_id"])
-            .where(is_complete_object(F.col("j")))
-            .select("line_id",
-                    strict_long(F.col("j.id")).alias("id"),
-                    F.col("j.areaName").alias("areaName"),
-                    F.col("j.category").alias("category"),
-                    F.col("j.money").alias("money"),
-                    F.col("j.timestamp").alias("timestamp"),
-                    order_time(F.col("j.timestamp")).alias("order_ts")))
-
-
-ACTIVITY_JSON_SCHEMA = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("type", T.StringType()),
-    T.StructField("actor", T.StructType([
-        T.StructField("id", T.StringType()),
-        T.StructField("login", T.StringType()),
-        T.StructField("url", T.StringType()),
-    ])),
-    T.StructField("_corrupt", T.StringType()),
-])
+    an integer); ``money`` is text, a JSON number in decimal without exponent."""
+    return order_fields(lines).drop("amount")
 
 
 def activity_fields(lines: DataFrame) -> DataFrame:
     """``line_id, id, type, actor_url, actor_login`` from activity JSON lines, one row per line;
     all NULL for a line that is not one complete JSON object."""
-    j = json_object(F.col("value"), ACTIVITY_JSON_SCHEMA)
-    ok = is_complete_object(F.col("j"))
-    return (computed_once(lines, j, "j", ["line_id"])
-            .select("line_id",
-                    F.when(ok, F.col("j.id")).alias("id"),
-                    F.when(ok, F.col("j.type")).alias("type"),
-                    F.when(ok, F.col("j.actor.url")).alias("actor_url"),
-                    F.when(ok, F.col("j.actor.login")).alias("actor_login")))
+    event = F.col("j")
+    members = {"id": "$.id", "type": "$.type", "actor_url": "$.actor.url", "actor_login": "$.actor.login"}
+    return (computed_once(lines, json_object(F.col("value")), "j", ["line_id"])
+            .select("line_id", *[member_text(event, path).alias(name) for name, path in members.items()]))

@@ -28,17 +28,15 @@ from pyspark.sql import functions as F
 KEYWORD_RUN = r"\p{IsHan}+|[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
 HAN_START = r"^\p{IsHan}"
 
-# Greedy walk over a run's matches (pos, len): from position 1, take the longest match starting at
-# the current position and jump past it.
+# One greedy walk over a run's matches, sorted by position with the longest first: the first match at
+# the position reached is cut, and all others up to its end are passed over.
 _GREEDY_WALK = """
 aggregate(
-  sequence(1, length(run)),
+  matches,
   named_struct('nxt', 1, 'cuts', cast(array() as array<struct<pos:int,len:int>>)),
-  (acc, i) -> if(i = acc.nxt,
-                 named_struct('nxt', i + array_max(transform(filter(matches, m -> m.pos = i), m -> m.len)),
-                              'cuts', array_append(acc.cuts, named_struct(
-                                  'pos', i,
-                                  'len', array_max(transform(filter(matches, m -> m.pos = i), m -> m.len))))),
+  (acc, m) -> if(m.pos = acc.nxt,
+                 named_struct('nxt', m.pos - m.minus_len,
+                              'cuts', array_append(acc.cuts, named_struct('pos', m.pos, 'len', -m.minus_len))),
                  acc),
   acc -> acc.cuts)
 """
@@ -70,7 +68,7 @@ def cut_runs(runs: DataFrame, lexicon: DataFrame, carry: list[str]) -> DataFrame
     marked = words.select(F.col("word").alias("piece"), F.lit(True).alias("_in_lexicon"))
     kept = (pieces.join(marked, "piece", "left")
             .where((F.col("len") == 1) | ~F.col("_han") | F.col("_in_lexicon").isNotNull()))
-    gathered = kept.groupBy(*carry, "run").agg(F.collect_list(F.struct("pos", "len")).alias("matches"))
+    gathered = kept.groupBy(*carry, "run").agg(F.sort_array(F.collect_list(F.struct("pos", (-F.col("len")).alias("minus_len")))).alias("matches"))
     return gathered.select(*carry, "run", F.expr(_GREEDY_WALK).alias("cuts"))
 
 

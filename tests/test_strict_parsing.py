@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.numbers import strict_long
 from logloom.functions.times import event_time
-from logloom.operators.records import device_entries, parse_order_json
+from logloom.operators.records import activity_fields, device_entries, order_fields, parse_order_json
 from logloom.plans.ratings import exact_mean, rounded_mean
 
 
@@ -32,3 +32,19 @@ def test_means_are_exact_and_survive_huge_ratings(spark):
     rows = spark.createDataFrame([(1, 0.1), (1, 0.2), (1, 0.3), (2, 1e25), (2, 1.0)], "item bigint, rating double")
     got = {r.item: r for r in rows.groupBy("item").agg(exact_mean().cast("double").alias("m"), rounded_mean().alias("r")).collect()}
     assert got[1].m == 0.2 and got[1].r == 0.2 and got[2].m is None and got[2].r > 4e24
+
+
+def test_json_members_as_text(spark):
+    values = ['{"id":1,"money":12345678.9}', '{"id":2,"money":0.0001}', '{"id":3,"money":-7}', '{"id":4,"money":1e3}',
+              '{"id":5,"money":"1E3"}', '{"id":6,"money":null}', '{"id":7.5,"money":"12\\n"}', '{"id":"8","money":1450}', '{"id":9},null']
+    got = {r.line_id: (r.id, r.money, r.amount) for r in order_fields(lines(spark, *values)).collect()}
+    first = min(got)
+    assert [got.get(first + k) for k in range(9)] == [
+        (1, "12345678.9", 12345678), (2, "0.0001", 0), (3, "-7", -7), (4, "1000", 1000), (5, "1E3", None), (6, None, None),
+        (None, "12\n", None), (8, "1450", 1450), None]
+
+
+def test_activity_with_an_actor_that_is_no_object(spark):
+    rows = activity_fields(lines(spark, '{"id":1,"type":"a","actor":"x"}', '{"id":"2","type":"b","actor":[1]}',
+                                 '{"id":3,"type":"c","actor":{"url":"u","login":"l"}}', "no")).orderBy("line_id").collect()
+    assert [tuple(r)[1:] for r in rows] == [("1", "a", None, None), ("2", "b", None, None), ("3", "c", "u", "l"), (None,) * 4]
