@@ -30,11 +30,12 @@ def register_function(spark: SparkSession, name: str, fn: Callable[[str], str])
     spark.udf.register(name, string_udf(fn))
 
 
-def explode_udf(df: DataFrame, fn: Callable[[str], list[str]], col: str, out: str = "item",
-                keep: tuple[str, ...] = ()) -> DataFrame:
-    """Apply an array-returning function to ``col`` and emit one row per element (a table function)."""
+def explode_udf(df: DataFrame, fn: Callable[[object], list], col: str, out: str = "item",
+                keep: tuple[str, ...] = (), item_type: T.DataType | None = None) -> DataFrame:
+    """Apply an array-returning function to ``col`` and emit one row per element (a table function).
+    Elements are strings unless ``item_type`` says otherwise."""
 
-    @F.pandas_udf(T.ArrayType(T.StringType()))
+    @F.pandas_udf(T.ArrayType(item_type or T.StringType()))
     def apply(values: pd.Series) -> pd.Series:
         return values.map(lambda v: [] if v is None else list(fn(v)))
 

@@ -10,16 +10,23 @@ row per partition to the shuffle; keyword segmentation runs once per distinct qu
 
 from __future__ import annotations
 
+import hashlib
+import hmac
 from dataclasses import dataclass
+from itertools import combinations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from logloom.operators.layout import cached, checkpoint_table, repartition_rows, tag_partition
 from logloom.operators.records import LOG_LINES, click_log_fields, hour_of, minute_of, parse_click_log
 from logloom.operators.relational import sides_intersect, sides_subtract, sides_union_all, sides_union_distinct
-from logloom.operators.segment import keyword_occurrences
+from logloom.operators.segment import keyword_occurrences, segment_text
+from logloom.operators.udfs import explode_udf, map_partitions
 from logloom.operators.words import ranked
+from logloom.session import scratch_path
 from logloom.sources.tables import read_lines, read_table
 
 MORNING_HOURS = [f"{h:02d}" for h in range(0, 12)]
@@ -377,7 +384,6 @@ def foreach_log_sink(spark: SparkSession, source_dir: str, out_dir: str | None =
     to a file named by the partition number (a retried task rewrites the same file). Returns the
     per-partition counts read back from those files."""
     from logloom.operators.layout import foreach_sink
-    from logloom.session import scratch_path
 
     target = out_dir or scratch_path(spark, "foreach-sink")
 
@@ -413,3 +419,69 @@ CLICK_URL_HOSTS_SQL = "WITH " + CLICK_RECORDS_SQL + r"""
 SELECT lower(split_part(regexp_replace(click_url, '^[A-Za-z][A-Za-z0-9+.-]*://', ''), '/', 1)) AS host,
        count(*) AS clicks, count(DISTINCT user_id) AS users
 FROM click_records GROUP BY 1"""
+
+
+def top_result_per_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most clicked URL of every query (on a tie the smallest) and its share of the query's clicks:
+    a share near 1 marks a query with one clear answer. A hot query is combined before both shuffles."""
+    per_url = _records(spark, source_dir).groupBy("query_words", "click_url").agg(F.count("*").alias("clicks"))
+    best = F.min(F.struct((-F.col("clicks")).alias("minus_clicks"), "click_url")).alias("best")
+    return (per_url.groupBy("query_words").agg(best, F.sum("clicks").alias("all_clicks"))
+            .select("query_words", "best.click_url", (-F.col("best.minus_clicks")).alias("clicks"),
+                    (-F.col("best.minus_clicks") / F.col("all_clicks")).alias("share")))
+
+
+TOP_RESULT_PER_QUERY_SQL = "WITH " + CLICK_RECORDS_SQL + """,
+c AS (SELECT query_words, click_url, count(*) AS clicks FROM click_records GROUP BY ALL)
+SELECT query_words, click_url, clicks, clicks / sum(clicks) OVER (PARTITION BY query_words) AS share
+FROM c QUALIFY row_number() OVER (PARTITION BY query_words ORDER BY clicks DESC, click_url) = 1"""
+
+
+def _pairs(keywords) -> list[dict[str, str]]:
+    """Each two different keywords of a query once, the smaller by code point first."""
+    return [{"a": a, "b": b} for a, b in combinations(sorted(set(keywords)), 2)]
+
+
+def keyword_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keywords searched together in one query and the number of such records, as a base for search
+    suggestions. Each distinct query is cut and paired once and carries its record count."""
+    queries = _records(spark, source_dir).groupBy("query_words").agg(F.count("*").alias("records"))
+    keywords = segment_text(queries, read_table(spark, source_dir, "lexicon"), "query_words")
+    pairs = explode_udf(keywords.where(F.size("keywords") > 1), _pairs, "keywords", "pair", ("text",),
+                        StructType([StructField("a", StringType()), StructField("b", StringType())]))
+    return (pairs.join(queries, pairs["text"] == queries["query_words"])
+            .groupBy(F.col("pair.a").alias("keyword_a"), F.col("pair.b").alias("keyword_b"))
+            .agg(F.sum("records").alias("n")))
+
+
+KEYWORD_PAIRS_SQL = "WITH RECURSIVE " + CLICK_RECORDS_SQL + "," + KEYWORD_SEGMENTS_SQL.format(keys="") + r""",
+query_runs AS (
+  SELECT query_words, w, unnest(regexp_extract_all(regexp_replace(query_words, '(\p{Han}+)', ' \1 ', 'g'),
+                                                   '\p{Han}+|[\p{L}\p{Nd}]+')) AS run
+  FROM query_weights),
+query_keywords AS (
+  SELECT DISTINCT query_words, w, coalesce(rw.keyword, run) AS keyword FROM query_runs LEFT JOIN run_words rw USING (run))
+SELECT a.keyword AS keyword_a, b.keyword AS keyword_b, CAST(sum(a.w) AS BIGINT) AS n
+FROM query_keywords a JOIN query_keywords b ON a.query_words = b.query_words AND a.keyword < b.keyword GROUP BY ALL"""
+
+
+def share_click_log_job(spark: SparkSession, source_dir: str, secret: str = "share-key", out_dir: str | None = None) -> DataFrame:
+    """Write the click log with users replaced by keyed pseudonyms (HMAC-SHA-256 of the user ID in hex),
+    so that it can be shared and users still told apart; returns the written copy. Whoever lacks
+    ``secret`` can't test guessed IDs against the codes."""
+    columns = ["line_id", "query_time", "user_id", "query_words", "result_rank", "click_rank", "click_url"]
+    schema = ("line_id bigint, query_time string, user_code string, query_words string, "
+              "result_rank int, click_rank int, click_url string")
+
+    def encode(batch: pd.DataFrame, keyed: hmac.HMAC) -> pd.DataFrame:
+        def code(user: str) -> str:
+            one = keyed.copy()
+            one.update(user.encode())
+            return one.hexdigest()
+        return batch.assign(user_id=batch["user_id"].map(code)).rename(columns={"user_id": "user_code"})
+
+    shared = map_partitions(_records(spark, source_dir).select(*columns), encode, schema,
+                            setup=lambda: hmac.new(secret.encode(), digestmod=hashlib.sha256))
+    target = out_dir or scratch_path(spark, "shared-click-log")
+    shared.write.parquet(target)
+    return spark.read.parquet(target)

@@ -132,3 +132,33 @@ RETRIED_MESSAGES_SQL = """
 SELECT topic_partition, count(*) AS messages, count(DISTINCT value) AS distinct_values,
        count(*) - count(DISTINCT value) AS retries
 FROM search_messages WHERE value IS NOT NULL GROUP BY topic_partition"""
+
+
+def keyword_sessions_funnel(spark: SparkSession, source_dir: str, minutes: int = 5) -> DataFrame:
+    """Per keyword: sessions that searched it, and those that made another search (for any keyword) within
+    ``minutes`` after it. Many repeated searches point to poor results.
+
+    Times are cut into slots of that length. A later search within reach lies in the same slot or, no
+    further than ``minutes`` away, in the next; so the first and last time of each session's slots decide,
+    and no session's searches are sorted or gathered in one task."""
+    reach = minutes * 60_000_000
+    at = F.unix_micros("event_time")
+    searches = (parse_search_events(read_lines(spark, source_dir, "visit_messages")).where(F.col("event_time").isNotNull())
+                .select("session_id", "keyword", at.alias("at"), F.floor(at / reach).cast("bigint").alias("slot")))
+    per_keyword = searches.groupBy("session_id", "slot", "keyword").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    per_slot = per_keyword.groupBy("session_id", "slot").agg(F.min("first").alias("slot_first"), F.max("last").alias("slot_last"))
+    same = per_slot.select("session_id", "slot", "slot_last")
+    following = per_slot.select("session_id", (F.col("slot") - 1).alias("slot"), F.col("slot_first").alias("next_first"))
+    again = (F.col("slot_last") > F.col("first")) | F.coalesce(F.col("next_first") <= F.col("last") + reach, F.lit(False))
+    return (per_keyword.join(same, ["session_id", "slot"]).join(following, ["session_id", "slot"], "left")
+            .groupBy("keyword", "session_id").agg(F.max(again).alias("again"))
+            .groupBy("keyword").agg(F.count("*").alias("sessions"), F.count_if("again").alias("searched_again")))
+
+
+KEYWORD_SESSIONS_FUNNEL_SQL = "WITH " + EVENTS_SQL.replace("FROM search_messages", "FROM visit_messages") + """,
+s AS (SELECT DISTINCT session_id, keyword, event_time FROM events WHERE event_time IS NOT NULL)
+SELECT keyword, count(DISTINCT session_id) AS sessions,
+       count(DISTINCT session_id) FILTER (WHERE EXISTS (
+         SELECT 1 FROM s o WHERE o.session_id = s.session_id AND o.event_time > s.event_time
+                             AND o.event_time <= s.event_time + INTERVAL 5 MINUTE)) AS searched_again
+FROM s GROUP BY keyword"""

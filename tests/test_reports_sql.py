@@ -10,7 +10,8 @@ CASES = [
                 "top_user_queries", "click_stats", "searches_by_hour", "searches_by_minute", "top_hours",
                 "count_log_records", "distinct_log_records", "top_users_by_searches", "click_rank_distribution",
                 "union_all_users", "union_distinct_users", "users_in_both_halves", "users_only_morning",
-                "search_log_report", "repartition_log", "checkpoint_log", "click_url_hosts"]),
+                "search_log_report", "repartition_log", "checkpoint_log", "click_url_hosts", "top_result_per_query",
+                "keyword_pairs"]),
     (ratings, ["parse_rating_lines", "rating_stats", "top_rated", "top_rated_score_sum", "rating_user_activity",
                "item_rating_histogram", "top_rated_export_job"]),
     (words, ["word_count_job", "top_words_sql", "word_count_filtered_job", "count_stop_tokens_job",
@@ -21,7 +22,7 @@ CASES = [
     (staff, ["employee_names_lower", "employee_names_upper_sql", "employees_per_department", "employees_inner_dept",
              "employees_left_dept_default", "catalog_table_query"]),
     (searches, ["parse_search_messages", "enrich_ip_region_job", "keyword_counts_by_province",
-                "sessions_per_province_day", "late_search_share", "retried_messages"]),
+                "sessions_per_province_day", "late_search_share", "retried_messages", "keyword_sessions_funnel"]),
     (orders, ["parse_order_json", "orders_to_versioned_table", "update_orders_by_key", "delete_orders_by_key",
               "orders_db_append", "orders_upsert_by_key", "apply_order_changes", "order_revenue_by_area_category"]),
 ]
