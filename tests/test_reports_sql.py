@@ -2,7 +2,7 @@
 
 import pytest
 
-from logloom.plans import activity, clicklog, devices, orders, ratings, searches, staff, words
+from logloom.plans import activity, clicklog, devices, orders, quarantine, ratings, searches, staff, words
 from tests.compare import assert_same_bag, data_dir, duck, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -18,6 +18,7 @@ CASES = [
              "word_counts_to_cells", "scan_word_cells"]),
     (devices, ["device_log_first_entry", "device_log_entries", "device_url_counter_totals", "device_counter_sum",
                "device_log_trim_copy"]),
+    (quarantine, ["quarantine_raw_lines"]),
     (activity, ["activity_json_fields", "activity_counts_by_type"]),
     (staff, ["employee_names_lower", "employee_names_upper_sql", "employees_per_department", "employees_inner_dept",
              "employees_left_dept_default", "catalog_table_query"]),
