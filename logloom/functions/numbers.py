@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
@@ -32,3 +33,11 @@ def decimal_number(c: Column) -> Column:
 def unsigned_digits_int(c: Column) -> Column:
     """Digits only (no sign, no spaces) as BIGINT, else NULL."""
     return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))
+
+
+def strict_cast(c: Column, to: T.DataType) -> Column:
+    """Text as type ``to``, or NULL when it is not written as a value of that type."""
+    if isinstance(to, T.StringType):
+        return c
+    strict = {T.IntegerType: strict_int, T.LongType: strict_long, T.DoubleType: decimal_number}.get(type(to))
+    return strict(c) if strict else c.try_cast(to)

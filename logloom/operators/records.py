@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logloom.functions.json_text import json_object, member_integer, member_text
-from logloom.functions.numbers import decimal_number, strict_int, strict_long
+from logloom.functions.numbers import decimal_number, strict_cast, strict_int, strict_long
 from logloom.functions.text import split_fields, strip_trailing, trim_control
 from logloom.functions.times import event_time, order_time
 
@@ -52,16 +52,7 @@ def parse_delimited(lines: DataFrame, pattern: str, schema: T.StructType, value_
     typed = []
     for i, field in enumerate(schema.fields):
         raw = F.get(F.col("_f"), i)
-        if on_error == "fail" or isinstance(field.dataType, T.StringType):
-            value = raw.cast(field.dataType)
-        elif isinstance(field.dataType, T.IntegerType):
-            value = strict_int(raw)
-        elif isinstance(field.dataType, T.LongType):
-            value = strict_long(raw)
-        elif isinstance(field.dataType, T.DoubleType):
-            value = decimal_number(raw)
-        else:
-            value = raw.try_cast(field.dataType)
+        value = raw.cast(field.dataType) if on_error == "fail" else strict_cast(raw, field.dataType)
         typed.append(value.alias(field.name))
     out = (computed_once(lines, fields, "_f", keep)
            .where(F.size("_f") == n)

@@ -53,6 +53,28 @@ def test_csv_inference_and_declared_schema(spark):
         [(196, 242, 3.0, 881250949), (1, 2, None, None), (1, 2, 3.0, None)], key=str)
 
 
+def test_delimited_lines_are_kept_as_written(spark):
+    base = fresh()
+    with open(f"{base}/r.tsv", "w") as f:
+        f.write('a\tb\tc\n"4"\t4.5\t3000000000\n\n4.5f\t1\t2\n')
+    got = files.scan_csv_infer(spark, f"{base}/r.tsv")
+    assert got.schema.simpleString() == "struct<a:string,b:double,c:bigint>"
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([('"4"', 4.5, 3000000000), (None,) * 3, ("4.5f", 1.0, 2)], key=str)
+    typed = files.scan_csv_schema(spark, f"{base}/r.tsv", "a double, b double", sep="\t").collect()
+    assert sorted(map(tuple, typed), key=str) == sorted([(None, None), (None, 4.5), (None, None), (None, 1.0)], key=str)
+
+
+def test_fields_of_unknown_json_lines(spark):
+    from logloom.plans.orders import infer_order_schema
+
+    base = fresh()
+    with open(f"{base}/o.json", "w") as f:
+        f.write('{"id":1,"m":2.5,"x":null,"o":{"k":1},"t":1}\n{"id":2,"m":3,"l":[1],"b":true,"t":"s"}\n{"Id":9} no\n')
+    assert {tuple(r) for r in infer_order_schema(spark, f"{base}/o.json").collect()} == {
+        ("id", "long", 2, 0), ("m", "double", 2, 0), ("x", "string", 0, 2), ("o", "struct", 1, 1), ("l", "array", 1, 1),
+        ("b", "boolean", 1, 1), ("t", "string", 2, 0)}
+
+
 def test_whole_files(spark):
     base = fresh()
     for h in ("08", "09"):
