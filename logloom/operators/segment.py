@@ -33,12 +33,11 @@ HAN_START = r"^\p{IsHan}"
 _GREEDY_WALK = """
 aggregate(
   matches,
-  named_struct('nxt', 1, 'cuts', cast(array() as array<struct<pos:int,len:int>>)),
+  named_struct('nxt', 1, 'words', cast(array() as array<string>)),
   (acc, m) -> if(m.pos = acc.nxt,
-                 named_struct('nxt', m.pos - m.minus_len,
-                              'cuts', array_append(acc.cuts, named_struct('pos', m.pos, 'len', -m.minus_len))),
+                 named_struct('nxt', m.pos - m.minus_len, 'words', array_append(acc.words, m.piece)),
                  acc),
-  acc -> acc.cuts)
+  acc -> acc.words)
 """
 
 
@@ -48,28 +47,29 @@ def lexicon_words(lexicon: DataFrame, col: str = "word") -> DataFrame:
 
 
 def cut_runs(runs: DataFrame, lexicon: DataFrame, carry: list[str]) -> DataFrame:
-    """Cut each row's ``run``: ``*carry, run, cuts array<struct<pos,len>>``. A Han run is cut by
-    greedy longest match against the lexicon; any other run is one piece. ``carry`` columns must
-    identify the row together with ``run`` (they travel along and group the matches)."""
+    """Cut each row's ``run``: ``*carry, words array<string>``. A Han run is cut by greedy longest
+    match against the lexicon; any other run is one piece. ``carry`` columns must identify the row
+    together with ``run``; keep them short, since every piece carries them. The run itself travels
+    as a digest only."""
     words = lexicon_words(lexicon)
     # Longest word as a scalar subquery: computed once when the query runs, not while planning.
-    max_len = F.coalesce(words.agg(F.max(F.length("word"))).scalar(), F.lit(1))
+    longest = F.coalesce(words.agg(F.max(F.length("word"))).scalar(), F.lit(1))
+    sized = runs.select(*carry, "run", F.length("run").alias("_n"), longest.alias("_longest"))
+
+    def piece(pos: Column, length: Column) -> Column:
+        return F.struct(pos.alias("pos"), (-length).alias("minus_len"), F.substring(F.col("run"), pos, length).alias("piece"))
+
+    han_pieces = F.flatten(F.transform(F.sequence(F.lit(1), "_n"), lambda pos: F.transform(
+        F.sequence(F.lit(1), F.least(F.col("_longest"), F.col("_n") - pos + 1)), lambda length: piece(pos, length))))
     is_han = F.col("run").rlike(HAN_START)
-    span = F.when(is_han, F.least(max_len, F.length("run") - F.col("pos") + 1)).otherwise(F.length("run"))
-    starts = runs.select(*carry, "run", is_han.alias("_han"),
-                         F.explode(F.when(is_han, F.sequence(F.lit(1), F.length("run"))).otherwise(F.array(F.lit(1))))
-                         .alias("pos"))
-    spans = starts.withColumn("_span", span)
-    pieces = (spans.select(*carry, "run", "_han", "pos",
-                           F.explode(F.when(F.col("_han"), F.sequence(F.lit(1), F.col("_span")))
-                                     .otherwise(F.array(F.col("_span")))).alias("len"))
-              .withColumn("piece", F.substring("run", F.col("pos"), F.col("len"))))
+    pieces = sized.select(*carry, F.md5("run").alias("_run"), is_han.alias("_han"),
+                          F.inline(F.when(is_han, han_pieces).otherwise(F.array(piece(F.lit(1), F.col("_n"))))))
     # Length-1 pieces always qualify; a non-Han run is one piece, its whole length.
     marked = words.select(F.col("word").alias("piece"), F.lit(True).alias("_in_lexicon"))
     kept = (pieces.join(marked, "piece", "left")
-            .where((F.col("len") == 1) | ~F.col("_han") | F.col("_in_lexicon").isNotNull()))
-    gathered = kept.groupBy(*carry, "run").agg(F.sort_array(F.collect_list(F.struct("pos", (-F.col("len")).alias("minus_len")))).alias("matches"))
-    return gathered.select(*carry, "run", F.expr(_GREEDY_WALK).alias("cuts"))
+            .where((F.col("minus_len") == -1) | ~F.col("_han") | F.col("_in_lexicon").isNotNull()))
+    matches = F.sort_array(F.collect_list(F.struct("pos", "minus_len", "piece"))).alias("matches")
+    return kept.groupBy(*carry, "_run").agg(matches).select(*carry, F.expr(_GREEDY_WALK).alias("words"))
 
 
 def _runs_of(text: Column) -> Column:
@@ -84,22 +84,17 @@ def keyword_occurrences(texts: DataFrame, lexicon: DataFrame, text_col: str = "q
     """
     runs = (texts.select(*keys, F.col(weight_col).alias("_w"), F.explode(_runs_of(F.col(text_col))).alias("run"))
             .groupBy(*keys, "run").agg(F.sum("_w").alias("_w")))
-    cuts = cut_runs(runs, lexicon, [*keys, "_w"])
-    return (cuts.select(*keys, "run", "_w", F.explode("cuts").alias("c"))
-            .select(*keys, F.substring("run", F.col("c.pos"), F.col("c.len")).alias("keyword"), "_w")
+    return (cut_runs(runs, lexicon, [*keys, "_w"]).select(*keys, F.explode("words").alias("keyword"), "_w")
             .groupBy(*keys, "keyword").agg(F.sum("_w").cast("bigint").alias("n")))
 
 
 def segment_text(texts: DataFrame, lexicon: DataFrame, text_col: str = "query_words") -> DataFrame:
     """Keywords of each distinct text, in order: ``text, keywords array<string>`` (empty when a text
     has none). For inspection and tests; the counting path is :func:`keyword_occurrences`."""
-    distinct = texts.select(F.col(text_col).alias("text")).distinct()
-    runs = distinct.select("text", F.posexplode(_runs_of(F.col("text"))).alias("run_no", "run"))
-    cuts = cut_runs(runs, lexicon, ["text", "run_no"])
-    pieces = cuts.select("text", "run_no",
-                         F.transform("cuts", lambda c: F.substring(F.col("run"), c["pos"], c["len"])).alias("words"))
-    keywords = (pieces.groupBy("text")
-                .agg(F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("run_no", "words"))),
-                                           lambda s: s["words"])).alias("keywords")))
-    return distinct.join(keywords, "text", "left").select(
+    distinct = texts.select(F.col(text_col).alias("text")).distinct().withColumn("_text", F.md5("text"))
+    runs = distinct.select("_text", F.posexplode(_runs_of(F.col("text"))).alias("run_no", "run"))
+    in_order = F.array_sort(F.collect_list(F.struct("run_no", "words")))
+    keywords = (cut_runs(runs, lexicon, ["_text", "run_no"]).groupBy("_text")
+                .agg(F.flatten(F.transform(in_order, lambda s: s["words"])).alias("keywords")))
+    return distinct.join(keywords, "_text", "left").select(
         "text", F.coalesce("keywords", F.array().cast("array<string>")).alias("keywords"))
