@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.tables import written
@@ -18,6 +18,7 @@ from logloom.llm.words import word_count
 from logloom.sources.tables import read_table
 
 LEVEL_BITS, LEVELS = 10, 3
+WEIGHTS, SHARE_PERCENT, MOST_COPIES = (3, 1, 2), 150, 2
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int], share_percent: int, most_copies: int) -> DataFrame:
@@ -62,33 +63,50 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return state
 
 
+def _plan(sized: DataFrame, weights: Sequence[int], share_percent: int, most_copies: int) -> DataFrame:
+    """One row per source with its target and thresholds."""
+    targets = written(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share_percent, most_copies), "targets")
+    limits = _thresholds(sized, targets).select(F.col("source").alias("s"), "whole", "due", "place", "there")
+    return written(targets.withColumnRenamed("source", "of").join(limits, F.col("of").eqNullSafe(F.col("s")), "left").drop("s"), "mix-plan")
+
+
+def _place(id_column: str, text_column: str, source_column: str) -> list[Column]:
+    """A document's source, its words, and its place on the line."""
+    return [F.col(source_column).alias("source"), word_count(F.col(text_column)).alias("size"),
+            F.shiftrightunsigned(F.xxhash64(id_column), 64 - LEVEL_BITS * LEVELS).alias("at")]
+
+
+def _taken(placed: DataFrame, plan: DataFrame) -> DataFrame:
+    """``placed`` beside the plan of its source, with ``taken``."""
+    once_more = (F.when(F.col("at") < F.col("place"), F.col("size"))
+                 .when(F.col("at") == F.col("place"), F.floor(F.col("size") * F.col("due") / F.col("there"))).otherwise(0))
+    return (placed.join(plan, F.col("source").eqNullSafe(F.col("of")))
+            .withColumn("taken", F.coalesce(F.col("whole") * F.col("size") + once_more, F.lit(0)).cast("bigint")))
+
+
 def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
-                weights: Sequence[int] = (3, 1, 2), share_percent: int = 150, most_copies: int = 2) -> DataFrame:
+                weights: Sequence[int] = WEIGHTS, share_percent: int = SHARE_PERCENT, most_copies: int = MOST_COPIES) -> DataFrame:
     """How many words of each document a mix takes: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``.
 
     ``size`` counts words; NULL and empty texts have none and give none. ``taken`` counts repeats and is at
     most ``most_copies`` times ``size``. The one document at a source's threshold is taken in part, so
     that the source meets its target; documents that share an id, or have none, share that part. The
-    choice depends on ids only, so a rerun agrees. Targets are as in :func:`source_targets`.
+    choice depends on ids only, so a rerun agrees. Targets are as in :func:`source_targets`. Other columns
+    are ignored; an empty table gives an empty result.
     """
-    bits = LEVEL_BITS * LEVELS
-    sized = documents.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
-                             word_count(F.col(text_column)).alias("size"),
-                             F.shiftrightunsigned(F.xxhash64(id_column), 64 - bits).alias("at")).checkpoint()
-    targets = written(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share_percent, most_copies), "targets")
-    limits = _thresholds(sized, targets).select(F.col("source").alias("s"), "whole", "due", "place", "there")
-    once_more = (F.when(F.col("at") < F.col("place"), F.col("size"))
-                 .when(F.col("at") == F.col("place"), F.floor(F.col("size") * F.col("due") / F.col("there"))).otherwise(0))
-    return (sized.join(targets.withColumnRenamed("source", "t"), F.col("source").eqNullSafe(F.col("t")))
-            .join(limits, F.col("source").eqNullSafe(F.col("s")), "left")
-            .select("doc_id", "size", "source_size", "target",
-                    F.coalesce(F.col("whole") * F.col("size") + once_more, F.lit(0)).cast("bigint").alias("taken")))
-
-
-def mixed_documents(documents: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """The documents of the mix, each with ``taken``, the words it gives (repeats counted)."""
-    taken = mix_sources(documents, id_column, **options).where("taken > 0").select(F.col("doc_id").alias(id_column), "taken").distinct()
-    return documents.drop("taken").join(taken, id_column)
+    sized = documents.select(F.col(id_column).alias("doc_id"), *_place(id_column, text_column, source_column)).checkpoint()
+    return _taken(sized, _plan(sized, weights, share_percent, most_copies)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def mixed_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", source_column: str = "source",
+                    weights: Sequence[int] = WEIGHTS, share_percent: int = SHARE_PERCENT, most_copies: int = MOST_COPIES) -> DataFrame:
+    """The documents of the mix with all their columns, and ``taken``, the words each gives (repeats
+    counted); a column of that name is replaced. Each row counts for itself, also if its id is repeated
+    or NULL."""
+    place = _place(id_column, text_column, source_column)
+    plan = _plan(documents.select(*place).checkpoint(), weights, share_percent, most_copies)
+    whole = documents.select(F.struct(*[c for c in documents.columns if c != "taken"]).alias("document"), *place)
+    return _taken(whole, plan).where("taken > 0").select("document.*", "taken")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

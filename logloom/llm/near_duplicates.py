@@ -171,13 +171,17 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
              .select("a", "b", "text_a", "text_b")
              .mapInArrow(_compare_with_heads(percent), "head bigint, id bigint, linked boolean").checkpoint())
     links = heads.where("linked").select(F.col("head").alias("a"), F.col("id").alias("b"))
+    # rows that repeat an id are one document, which links the classes of its texts
+    repeated = members.groupBy("id").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most")).where("least < most")
+    links = links.union(members.join(repeated, "id", "left_semi").select("id", "class_id").distinct()).checkpoint()
     labels = connected_components(links)
     more = _links_between_components(heads, labels, candidates, percent).checkpoint()
     if not more.isEmpty():
         labels = connected_components(links.union(more))
 
     return (members.join(labels.toDF("class_id", "component"), "class_id", "left")
-            .select(F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "class_id").alias("component_id"))
+            .select(F.col("id").alias("doc_id"), "n_shingles",
+                    F.when(F.col("id").isNotNull(), F.coalesce("component", "class_id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 

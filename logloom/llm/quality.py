@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -105,24 +105,26 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return _descend(gradient, positive.shape[1])
 
 
-def with_quality(documents: DataFrame, good: DataFrame, unlabelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                 sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """``documents`` with the column ``score``, the probability that a text is good (0 to 1).
+def quality(documents: DataFrame, good: DataFrame, unlabelled: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+            sample_rows: int = SAMPLE_ROWS) -> Column:
+    """The probability that a text of ``documents`` is good (0 to 1), as a column expression.
 
     ``good`` names trusted documents by ``doc_id`` and ``unlabelled`` those of the web text to learn
     from; both must be rows of ``documents``. About ``sample_rows`` of each are used to fit, and every
-    whole text is scored. NULL texts score as empty ones. If there are no trusted or no unlabelled rows,
-    every score is 1.
+    whole text is scored. Rows that repeat an id are learned from once. NULL texts score as empty ones.
+    If there are no trusted or no unlabelled rows, every score is 1. Other columns are ignored.
     """
+    texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+
     def measures(ids: DataFrame, name: str) -> np.ndarray:
-        chosen = written(sample_of(ids.where("doc_id IS NOT NULL"), sample_rows, F.col("doc_id")), name).withColumnRenamed("doc_id", "wanted")
-        rows = (documents.join(chosen, F.col(id_column) == F.col("wanted"), "left_semi").orderBy(F.xxhash64(id_column), id_column)
-                .select(_style_column(F.col(text_column)).alias("x")).toPandas()["x"])
+        chosen = written(sample_of(ids.where("doc_id IS NOT NULL"), sample_rows, F.col("doc_id")), name)
+        rows = (texts.join(chosen, "doc_id", "left_semi").select("doc_id", _style_column(F.col("text")).alias("x"))
+                .groupBy("doc_id").agg(F.min("x").alias("x")).orderBy(F.xxhash64("doc_id"), "doc_id").select("x").toPandas()["x"])
         return np.array(rows.tolist(), float).reshape(-1, N_CLASSES + 5)
 
     p, u = measures(good.select("doc_id"), "good"), measures(unlabelled.select("doc_id"), "unlabelled")
     if not len(p) or not len(u):
-        return documents.withColumn("score", F.lit(1.0))
+        return F.lit(1.0)
     centre, spread = u.mean(axis=0), u.std(axis=0) + 1e-3
     scaled = lambda x: np.column_stack([np.clip((x - centre) / spread, -8, 8), np.ones(len(x))])
     weights = fit_positive_unlabelled(scaled(p), scaled(u), estimate_prior(scaled(p), scaled(u)))
@@ -131,23 +133,24 @@ def with_quality(documents: DataFrame, good: DataFrame, unlabelled: DataFrame, i
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(_sigmoid(scaled(style(texts)) @ weights))
 
-    return documents.withColumn("score", score(F.col(text_column)))
+    return score(F.col(text_column))
 
 
-def _learned(documents: DataFrame, labels: DataFrame) -> DataFrame:
+def _learned(documents: DataFrame, labels: DataFrame) -> Column:
     training = training_part(F.col("doc_id"))
-    return with_quality(documents, labels.where(training & (F.col("quality") == 1)).select("doc_id").distinct(),
-                        documents.where(training).select("doc_id").distinct())
+    return quality(documents, labels.where(training & (F.col("quality") == 1)).select("doc_id").distinct(),
+                   documents.where(training).select("doc_id").distinct())
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every text of ``documents``, learned from the good rows of ``labels``. ``held_out`` marks
     documents that were not learned from; ``predicted`` is 1 from a score of 0.7."""
-    scored = _learned(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels"))
-    return scored.select("doc_id", (~training_part(F.col("doc_id"))).alias("held_out"), "score",
-                         (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted"))
+    documents = read_table(spark, folder, "documents")
+    return (documents.select("doc_id", (~training_part(F.col("doc_id"))).alias("held_out"),
+                             _learned(documents, read_table(spark, folder, "labels")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int")))
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` without those of poor quality."""
-    return _learned(documents, labels).where(F.col("score") >= KEEP_SCORE).select(*documents.columns)
+    return documents.where(_learned(documents, labels) >= KEEP_SCORE)

@@ -19,7 +19,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
 def sample_of(df: DataFrame, rows: int, key: Column, seed: int = 1) -> DataFrame:
     """About ``rows`` rows of ``df``, chosen by a hash of ``key``; all of them if there are fewer."""
     share = min(1.0, rows / max(1, df.count()))
-    return df.where(F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000))
+    steps = 1 << 50  # fine enough for any number of rows
+    return df.where(F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(steps)) < int(share * steps))
 
 
 def training_part(key: Column) -> Column:

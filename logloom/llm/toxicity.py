@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
@@ -77,21 +77,23 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, weight: np.ndarray, grades: in
     return w, cut
 
 
-def with_severity(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """``documents`` with ``severity`` (expected grade, 0 to 2) and ``toxic`` (probability of grade 1 or 2).
+def grade_probabilities(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                        sample_rows: int = SAMPLE_ROWS) -> Column:
+    """For a text of ``documents``, the probabilities that its grade is above 0 and above 1, as an array column.
+    The first is that of being toxic; their sum is the expected severity.
 
     ``labels`` marks documents by ``doc_id`` as ``toxic`` 1 or 0. Toxic ones are graded 2 if they hold more
     telling features than the median toxic text, else 1. A bounded sample of labelled texts is used to
-    fit; every whole text is scored. NULL and empty texts have no features. If no text is labelled toxic,
-    or none clean, both columns are 0.
+    fit; every whole text is scored. Rows that repeat an id are learned from once. NULL and empty texts have
+    no features. If no text is labelled toxic, or none clean, all probabilities are 0. Other columns are ignored.
     """
     labels = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
-              .select(F.col("doc_id").alias("wanted"), (F.col("toxic") > 0).alias("bad")).distinct())
+              .select("doc_id", (F.col("toxic") > 0).alias("bad")).distinct())
     size = {bad: labels.where(F.col("bad") == bad).count() for bad in (True, False)}
-    chosen = written(sample_of(labels.where("bad"), sample_rows, F.col("wanted"))
-                     .union(sample_of(labels.where("NOT bad"), 3 * sample_rows, F.col("wanted"))), "labelled")
-    sample = documents.join(chosen, F.col(id_column) == F.col("wanted")).select("bad", F.col(text_column).alias("text"))
+    chosen = written(sample_of(labels.where("bad"), sample_rows, F.col("doc_id"))
+                     .union(sample_of(labels.where("NOT bad"), 3 * sample_rows, F.col("doc_id"))), "labelled")
+    sample = written(documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).join(chosen, "doc_id")
+                     .groupBy("doc_id", "bad").agg(F.min("text").alias("text")), "labelled-texts")
     drawn = {bad: max(1, sample.where(F.col("bad") == bad).count()) for bad in (True, False)}
 
     def feature_column(known: np.ndarray | None):
@@ -108,7 +110,7 @@ def with_severity(documents: DataFrame, labels: DataFrame, id_column: str = "doc
     rows = sample.select("bad", feature_column(known).alias("features")).toPandas()
     bad = rows["bad"].to_numpy(bool)
     if not len(known) or bad.all():
-        return documents.withColumn("severity", F.lit(0.0)).withColumn("toxic", F.lit(0.0))
+        return F.array(F.lit(0.0), F.lit(0.0))
 
     x = np.zeros((len(rows), len(known)), np.float32)
     for row, features in enumerate(rows["features"]):
@@ -122,16 +124,17 @@ def with_severity(documents: DataFrame, labels: DataFrame, id_column: str = "doc
         total = np.array([weights[np.searchsorted(known, f)].sum() for f in features_of(texts, known)])
         return pa.array(list(1 / (1 + np.exp(-np.clip(total[:, None] - cuts, -40, 40)))), pa.list_(pa.float64()))
 
-    return (documents.withColumn("toxic", above(F.col(text_column)))
-            .withColumn("severity", F.aggregate("toxic", F.lit(0.0), lambda a, b: a + b)).withColumn("toxic", F.get("toxic", F.lit(0))))
+    return above(F.col(text_column))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Expected severity of every text of ``documents``, learned from ``labels``; ``rejected`` marks toxic ones."""
-    scored = with_severity(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels"))
-    return scored.select("doc_id", "severity", "toxic", (F.col("toxic") >= REJECT_PROBABILITY).alias("rejected"))
+    documents = read_table(spark, folder, "documents")
+    return (documents.select("doc_id", grade_probabilities(documents, read_table(spark, folder, "labels")).alias("above"))
+            .select("doc_id", (F.get("above", F.lit(0)) + F.get("above", F.lit(1))).alias("severity"), F.get("above", F.lit(0)).alias("toxic"))
+            .withColumn("rejected", F.col("toxic") >= REJECT_PROBABILITY))
 
 
 def civil_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """``documents`` without toxic ones."""
-    return with_severity(documents, labels).where(F.col("toxic") < REJECT_PROBABILITY).select(*documents.columns)
+    return documents.where(F.get(grade_probabilities(documents, labels), F.lit(0)) < REJECT_PROBABILITY)

@@ -17,8 +17,8 @@ from logloom.llm.language_model import score_texts
 from logloom.llm.licenses import find_licences
 from logloom.llm.mixing import mix_sources
 from logloom.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from logloom.llm.quality import with_quality
-from logloom.llm.toxicity import with_severity
+from logloom.llm.quality import quality
+from logloom.llm.toxicity import grade_probabilities
 
 # made-up vocabulary
 WORDS = [a + b for a in "ba ko mi tu re sa lo ne".split() for b in "ran del vik sum tor pen gal".split()]
@@ -76,6 +76,15 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_that_repeat_an_id_are_one_document(spark):
+    rng = random.Random(6)
+    a, b, c = (text(rng, 40) for _ in range(3))
+    docs = table(spark, [(3, a), (5, a), (5, b), (9, b), (11, c), (None, c), (None, None)])
+    got = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in near_duplicates(docs).collect())
+    assert got == [(0, 0, True), (0, 0, True), (3, 3, True), (5, 3, False), (5, 3, False), (9, 3, False), (11, 11, True)]
+    assert sorted(r.doc_id or 0 for r in drop_near_duplicates(docs).collect()) == [0, 0, 3, 11]
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 60), (60, 50), (70, 70), (None, 3)], "a bigint, b bigint")
     assert {r.node: r.component for r in connected_components(links).collect()} == {**dict.fromkeys(range(1, 41), 1), 50: 50, 60: 50, 70: 70}
@@ -141,12 +150,13 @@ def test_quality_and_toxicity_learn_from_labels(spark):
     junk = [(1000 + i, "### ".join(text(rng, 30).upper().split())) for i in range(60)]
     rude = [(2000 + i, text(rng, 30) + " grumblefoo " + text(rng, 5)) for i in range(60)]  # a made-up insult
     df = table(spark, good + junk + rude + [(5000, None), (5001, "")])
-    scored = with_quality(df, df.where("doc_id < 300 AND doc_id % 2 = 0"), df).collect()
+    scored = df.select("doc_id", quality(df, df.where("doc_id < 300 AND doc_id % 2 = 0"), df).alias("score")).collect()
     assert sum(r.score >= 0.7 for r in scored if r.doc_id < 300) >= 270 and all(r.score < 0.7 for r in scored if 1000 <= r.doc_id < 2000)
     labels = df.where("doc_id % 2 = 0").select("doc_id", F.expr("int(doc_id >= 2000 AND doc_id < 3000)").alias("toxic"))
-    assert all((r.toxic >= 0.5) == (2000 <= r.doc_id < 3000) and 0 <= r.severity <= 2 for r in with_severity(df, labels).collect())
-    assert with_severity(df, labels.limit(0)).agg(F.max("severity")).first()[0] == 0
-    assert with_quality(df, df.limit(0), df).agg(F.min("score")).first()[0] == 1
+    graded = df.select("doc_id", grade_probabilities(df, labels).alias("above")).collect()
+    assert all((r.above[0] >= 0.5) == (2000 <= r.doc_id < 3000) and 1 >= r.above[0] >= r.above[1] >= 0 for r in graded)
+    assert df.select(F.array_max(grade_probabilities(df, labels.limit(0))).alias("most")).agg(F.max("most")).first()[0] == 0
+    assert df.select(quality(df, df.limit(0), df).alias("score")).agg(F.min("score")).first()[0] == 1
 
 
 def test_licences_are_found_and_inherited(spark):
