@@ -35,22 +35,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads ``SparkContext.getCheckpointDir()`` or the ``spark.checkpoint.dir`` setting. When neither
-    is set, a local-mode session gets a fresh folder under the system temp directory (registered,
-    so later calls agree); a cluster session must name shared storage and gets an error instead.
+    is set, it is a folder of the SQL warehouse, which all executors must reach anyway.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
-        import tempfile
-
-        configured = tempfile.mkdtemp(prefix="logloom-ckpt-")
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    if not current:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+        current = sc.getCheckpointDir()
+    return current.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
