@@ -42,5 +42,6 @@ def order_time(c: Column) -> Column:
 
 
 def epoch_millis_text(c: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format epoch milliseconds with a date pattern (the session time zone applies)."""
-    return F.date_format(F.timestamp_millis(c), pattern)
+    """Format epoch milliseconds with a date pattern, in UTC. Times outside the years 1 to 9999 are NULL."""
+    known = F.when(c.between(-62_135_596_800_000, 253_402_300_799_999), c)
+    return F.date_format(F.to_utc_timestamp(F.timestamp_millis(known), F.current_timezone()), pattern)

@@ -45,9 +45,10 @@ def computed_once(df: DataFrame, expr: Column, name: str, keep: tuple[str, ...]
 def parse_delimited(lines: DataFrame, pattern: str, schema: T.StructType, value_col: str = "value",
                     keep: tuple[str, ...] = ("line_id",), on_error: str = "drop") -> DataFrame:
     """Trim each line, split it on ``pattern``, keep lines with exactly ``len(schema)`` fields and
-    cast field *i* to the type of schema field *i*. Lines with a field that does not convert are
-    dropped (``on_error="drop"``) or fail the job (``on_error="fail"``, plain ANSI cast)."""
-    fields = split_fields(value_col, pattern)
+    cast field *i* to the type of schema field *i*. Separators that end a line add no fields. Lines with
+    a field that does not convert are dropped (``on_error="drop"``) or fail the job (``on_error="fail"``,
+    plain ANSI cast)."""
+    fields = F.split(F.regexp_replace(trim_control(value_col), rf"(?:{pattern})+\z", ""), pattern)
     n = len(schema.fields)
     typed = []
     for i, field in enumerate(schema.fields):

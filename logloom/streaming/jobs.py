@@ -66,15 +66,25 @@ def interval_word_counts(lines: DataFrame, time_col: str, interval: str = "5 sec
             .agg(F.count("*").alias("n")))
 
 
+def interval_count_lines(counts: DataFrame) -> DataFrame:
+    """Interval counts as text lines: start and end in epoch microseconds, word and count, between tabs
+    (a word holds no tab)."""
+    return counts.select(F.concat_ws("\t", F.unix_micros("batch_start"), F.unix_micros("batch_end"), "word", "n").alias("value"))
+
+
 def start_batch_word_count(lines: DataFrame, checkpoint: str, time_col: str, interval: str = "5 seconds",
                            sink: BatchFn | None = None, out_path: str | None = None,
                            trigger: dict | None = None) -> StreamingQuery:
     """Count the words of each micro-batch alone (nothing accumulates across batches) and hand the
-    non-empty results to ``sink`` (default: a JSON folder per batch under ``out_path``)."""
+    non-empty results to ``sink`` (default: a text folder per batch under ``out_path``, see
+    :func:`interval_count_lines`)."""
     if sink is None:
         if out_path is None:
             raise ValueError("give a sink or an out_path")
-        sink = batch_folder_writer(out_path)
+        write = batch_folder_writer(out_path, "text")
+
+        def sink(counts: DataFrame, batch_id: int) -> None:
+            write(interval_count_lines(counts), batch_id)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         sink(interval_word_counts(batch, time_col, interval), batch_id)
@@ -91,7 +101,10 @@ def print_batch(batch: DataFrame, batch_id: int, n: int = 20) -> None:
 def read_interval_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """Sum the per-batch outputs into one row per (interval, word). An interval whose lines were
     split across two micro-batches is added up here."""
-    parts = spark.read.schema("batch_start timestamp, batch_end timestamp, word string, n bigint").json(out_path)
+    field = F.split("value", "\t")
+    parts = spark.read.text(out_path).select(
+        F.timestamp_micros(field[0].cast("bigint")).alias("batch_start"), F.timestamp_micros(field[1].cast("bigint")).alias("batch_end"),
+        field[2].alias("word"), field[3].cast("bigint").alias("n"))
     return parts.groupBy("batch_start", "batch_end", "word").agg(F.sum("n").cast("bigint").alias("n"))
 
 

@@ -13,7 +13,7 @@ CASES = [
                 "search_log_report", "repartition_log", "checkpoint_log", "click_url_hosts", "top_result_per_query",
                 "keyword_pairs"]),
     (ratings, ["parse_rating_lines", "rating_stats", "top_rated", "top_rated_score_sum", "rating_user_activity",
-               "item_rating_histogram", "top_rated_export_job"]),
+               "item_rating_histogram", "ratings_per_day", "top_rated_export_job"]),
     (words, ["word_count_job", "top_words_sql", "word_count_filtered_job", "count_stop_tokens_job",
              "word_counts_to_cells", "scan_word_cells"]),
     (devices, ["device_log_first_entry", "device_log_entries", "device_url_counter_totals", "device_counter_sum",

@@ -50,3 +50,18 @@ def test_epoch_millis_formats(spark):
     row = df.select(epoch_millis_text(df.ms, "yyyyMMddHHmmssSSS").alias("a"),
                     epoch_millis_text(df.ms, "yyyy/MM/dd HH:mm:ss").alias("b")).first()
     assert (row.a, row.b) == ("20210621154830895", "2021/06/21 15:48:30")
+
+
+def test_separators_that_end_a_line_add_no_fields(spark):
+    lines = spark.createDataFrame([(1, "a,1,,"), (2, "b,,"), (3, ",2"), (4, "c,3,x"), (5, None), (6, ",,")], "line_id int, value string")
+    got = parse_delimited(lines, ",", T.StructType.fromDDL("name string, n int")).collect()
+    assert sorted(map(tuple, got)) == [(1, "a", 1), (3, "", 2)]
+
+
+def test_epoch_text_is_utc_in_any_session(spark):
+    df = spark.createDataFrame([(0,), (9_000_000_000_000_000_000,), (None,)], "ms bigint")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        assert [r[0] for r in df.select(epoch_millis_text(df.ms)).collect()] == ["1970-01-01 00:00:00", None, None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
