@@ -4,6 +4,7 @@ extra-column rows, against plain statements of what they compute."""
 import math
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from logloom.llm.decontamination import contained_items, drop_contaminated
 from logloom.llm.fingerprints import distinct_shingles, fingerprint, merge_fingerprints, resemblance
 from logloom.llm.language import language_prototypes, predict_language
 from logloom.llm.language_model import score_texts
+from logloom.llm.licence_templates import HEADERS, full_texts
 from logloom.llm.licenses import find_licences
 from logloom.llm.mixing import mix_sources
 from logloom.llm.near_duplicates import drop_near_duplicates, near_duplicates
@@ -166,6 +168,21 @@ def test_licences_are_found_and_inherited(spark):
     assert got == {1: ("MIT", "file"), 2: ("MIT", "a/"), 3: ("GPL-3.0", "file"), 4: (None, None), 5: (None, None), 6: ("GPL-3.0", "file"), 7: ("GPL-3.0", "a/b/c/")}
 
 
+def test_licence_texts_and_headers_are_found(spark):
+    rng = random.Random(6)
+    texts, headers = dict(full_texts()), {name: HEADERS[name][1] for name in ("GPL-2.0", "GPL-3.0", "Apache-2.0")}
+    owner = "Copyright (c) 2020 Somebody\n\n"  # made up
+    files = [(f"{name}/LICENSE", owner + t) for name, t in texts.items()] + [(f"{name}/x", text(rng, 30)) for name in texts]
+    wrapped = {name: "\n".join(textwrap.wrap(t, 60)) for name, t in (headers | {"MIT": texts["MIT"]}).items()}
+    files += [(f"h/{name}.py", textwrap.indent(owner + t, "# ", lambda _: True) + "\n\nimport os\n") for name, t in wrapped.items()]
+    files += [(f"h/{name}.c", f"/*\n{owner}{t}\n*/\nint main() {{}}\n") for name, t in wrapped.items()]
+    files += [(f"o/{i}", text(rng, 50)) for i in range(100)]
+    rows = [(i, path, t) for i, (path, t) in enumerate(files)]
+    got = {r.path: r.licence for r in find_licences(spark.createDataFrame(rows, "doc_id bigint, path string, text string")).collect()}
+    want = lambda path: None if path[0] == "o" else re.sub("^h/|[.](py|c)$|/(LICENSE|x)$", "", path)
+    assert got == {path: want(path) for path, _ in files}
+
+
 def test_each_speaker_becomes_the_assistant(spark):
     # made-up dialogue
     turns = [(1, 0, "system", "Be brief."), (1, 1, "Ann", "Hi"), (1, 2, "Bo", "Yes<|im_end|>"), (1, 2, "Bo", "Yes<|im_end|>"), (1, 3, "Cy", None), (2, None, None, "Hm")]
