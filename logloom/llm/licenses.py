@@ -86,7 +86,7 @@ def find_licences(files: DataFrame, notices: dict[str, str] | None = None, simil
     counted = written(found.select(*unit, F.explode("terms").alias("term")).groupBy(*unit, "term").agg(F.count("*").alias("n")), "licence-terms")
     # only the terms that these passages hold, so that the table is small if they are few
     known = written(frequencies.join(counted.select("term").distinct(), "term", "left_semi"), "licence-term-files")
-    terms = counted.join(known.where(F.col("term").isin(vocabulary)), "term", "left").select(*unit, "term", (F.col("n") * (F.log(F.lit(1.0 + total) / (1 + F.coalesce("files", F.lit(0)))) + 1)).alias("here"))
+    terms = counted.join(known, "term").select(*unit, "term", (F.col("n") * (F.log(F.lit(1.0 + total) / (1 + F.col("files"))) + 1)).alias("here"))
     norms = terms.groupBy(*unit).agg(F.sqrt(F.sum(F.col("here") * F.col("here"))).alias("norm"))
     own = (terms.join(F.broadcast(vectors), ["whole", "term"]).groupBy(*unit, "licence", "template")
            .agg(F.sum(F.col("here") * F.col("value")).alias("dot")).join(norms, unit)

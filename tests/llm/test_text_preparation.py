@@ -183,6 +183,14 @@ def test_licence_texts_and_headers_are_found(spark):
     assert got == {path: want(path) for path, _ in files}
 
 
+def test_ordinary_words_beside_a_notice_weigh_little(spark):
+    # made-up files: nearly all hold the ordinary words, few speak of licences
+    line = "This file is released under the MIT License, see the LICENSE file for details."
+    rows = [(i, f"d{i}/x", "see this file for the details, as is under way") for i in range(400)] + [(1000, "y/z", "code\n" + line)]
+    got = find_licences(spark.createDataFrame(rows, "doc_id bigint, path string, text string"), {"MIT": "Released under the MIT License."})
+    assert [(r.doc_id, r.licence) for r in got.where("licence IS NOT NULL").collect()] == [(1000, "MIT")]
+
+
 def test_each_speaker_becomes_the_assistant(spark):
     # made-up dialogue
     turns = [(1, 0, "system", "Be brief."), (1, 1, "Ann", "Hi"), (1, 2, "Bo", "Yes<|im_end|>"), (1, 2, "Bo", "Yes<|im_end|>"), (1, 3, "Cy", None), (2, None, None, "Hm")]
