@@ -1,15 +1,15 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
-Words are customers of Chinese restaurants. There is one restaurant for each class of the previous word
-(a hash puts words into classes), and all of them share one parent restaurant, which shares a uniform
-base over the vocabulary. A table of a class restaurant is a customer of the parent. The seating is
-sampled by Gibbs sweeps: with the totals of all restaurants fixed, the customers of each word get up
-and are seated again, first in the class restaurants, then in the parent; then the totals are summed
-anew. Predictive probabilities are averaged over the sweeps after the first.
-
-Words are independent given the totals, so a sweep runs over a table with one row per word, and a few
-numbers per restaurant are all that tasks share. To score, the most frequent words are looked up in a
-table of bounded size; all others are joined with the full table.
+Words are customers of Chinese restaurants. There is one restaurant for each previous word, and all of
+them share one parent restaurant, which shares a uniform base over the vocabulary. A table of a word's
+restaurant is a customer of the parent. The seating is sampled by Gibbs sweeps: with the totals of all
+restaurants fixed, all customers get up and are seated again, first in the restaurants of the previous
+words, then in the parent; then the totals are summed anew. The numbers of tables are averaged over the
+seatings of a sweep.
+
+Pairs of words, restaurants and words are Spark tables, joined by previous word and by word, so nothing
+that grows with the vocabulary is held by one task. A pair seen once always has one table; only
+repeated pairs are seated again.
 """
 
 from __future__ import annotations
@@ -18,39 +18,49 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from logloom.llm.tables import written
-from logloom.llm.words import mix, text_chunks, word_hashes
+from logloom.llm.words import text_chunks, word_hashes
 from logloom.sources.tables import read_table
 
-CLASSES = 64  # restaurants below the parent
 STRENGTH = 1.0
-SWEEPS, ROUNDS = 4, 2
-LOCAL_WORDS = 32_768
+SWEEPS, SEATINGS = 2, 3
 _END = np.uint64(0x7E57AB1E5EA7ED00)
-_CLASS = np.uint64(CLASSES - 1)
 
 
-def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words of consecutive texts with an end mark after each, the class of what precedes them, and row numbers."""
-    hashes, at = word_hashes(data, offsets)
-    hashes = np.insert(hashes & ~_CLASS, at[1:], _END)
+def _pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of neighbouring words in each of consecutive texts, with an end mark before and after
+    each text: row numbers, previous words, words, and how often they occur."""
+    words, at = word_hashes(data, offsets)
+    words = np.insert(words, at[1:], _END)
     at = at + np.arange(len(at))
-    before = np.zeros(len(hashes), np.uint64)
-    before[1:] = hashes[:-1]
+    before = np.roll(words, 1)
     before[at[:-1]] = _END
-    return hashes, (mix(before) & _CLASS).astype(np.int64), np.repeat(np.arange(len(at) - 1), np.diff(at))
+    row = np.repeat(np.arange(len(at) - 1), np.diff(at))
+    order = np.lexsort((words, before, row))
+    row, before, words = row[order], before[order], words[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (before[1:] != before[:-1]) | (words[1:] != words[:-1])
+    first = np.flatnonzero(new)
+    return row[first], before[first].view(np.int64), words[first].view(np.int64), np.diff(np.append(first, len(row)))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, _, data, offsets in text_chunks(batch.column(0), 4 << 20):
-            words, classes, _ = _tokens(data, offsets)
-            cells, n = np.unique(words | classes.astype(np.uint64), return_counts=True)
-            yield pa.record_batch([pa.array((cells & ~_CLASS).view(np.int64)), pa.array((cells & _CLASS).astype(np.int32)), pa.array(n)], ["word", "class", "n"])
+            _, before, words, n = _pairs(data, offsets)
+            yield pa.record_batch([pa.array(before), pa.array(words), pa.array(n)], ["before", "word", "n"])
+
+
+def _count_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, last, data, offsets in text_chunks(batch.column(1), 4 << 20):
+            row, before, words, n = _pairs(data, offsets)
+            ids = batch.column(0).slice(first, last - first).take(pa.array(row))
+            yield pa.record_batch([ids, pa.array(before), pa.array(words), pa.array(n)], ["doc_id", "before", "word", "n"])
 
 
 def _seat(rng: np.random.Generator, customers: np.ndarray, pull: np.ndarray, discount: float) -> np.ndarray:
@@ -68,125 +78,52 @@ def _seat(rng: np.random.Generator, customers: np.ndarray, pull: np.ndarray, dis
     return tables
 
 
-class Restaurants:
-    """Totals over all words: customers and tables of every class restaurant (and, last, of their parent),
-    the discounts of both levels, and the size of the vocabulary."""
-
-    def __init__(self, customers: np.ndarray, tables: np.ndarray, discounts: tuple[float, float], vocabulary: int):
-        self.customers, self.tables, self.discounts, self.vocabulary = customers, tables, discounts, vocabulary
-
-    def base(self) -> float:
-        """Probability of a word that no restaurant has served."""
-        return (STRENGTH + self.discounts[1] * self.tables[-1]) / (STRENGTH + self.customers[-1]) / (self.vocabulary + 1)
-
-    def new_table(self) -> np.ndarray:
-        """For each class, the weight of a new table."""
-        return STRENGTH + self.discounts[0] * self.tables[:-1]
-
-    def sweep(self, classes: np.ndarray, n: np.ndarray, starts: np.ndarray, seed: int) -> tuple[np.ndarray, ...]:
-        """Seat all customers of some words again, several times. Returns the tables of each word in each
-        class and in the parent, and averages of the former and of the words' parent probabilities."""
-        rng = np.random.default_rng(seed)
-        word = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(n))))
-        tables, parent = np.minimum(n, 1), np.ones(len(starts), np.int64)
-        mean_tables, mean_parent = np.zeros(len(n)), np.zeros(len(starts))
-        for sweep in range(SWEEPS):
-            served = np.add.reduceat(tables, starts)
-            chance = (served - self.discounts[1] * parent) / (STRENGTH + self.customers[-1]) + self.base()
-            if sweep:
-                mean_tables += tables / (SWEEPS - 1)
-                mean_parent += chance / (SWEEPS - 1)
-            tables = _seat(rng, n, self.new_table()[classes] * chance[word], self.discounts[0])
-            parent = _seat(rng, np.add.reduceat(tables, starts),
-                           np.full(len(starts), (STRENGTH + self.discounts[1] * self.tables[-1]) / (self.vocabulary + 1)), self.discounts[1])
-        return tables, parent, mean_tables, mean_parent
-
-
-def _cells(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    classes, n = batch.column("classes"), batch.column("ns")
-    return (classes.flatten().to_numpy().astype(np.int64), n.flatten().to_numpy().astype(np.int64),
-            np.concatenate([[0], np.cumsum(pc.list_value_length(classes).to_numpy())[:-1]]).astype(np.int64))
-
-
-def _totals(model: Restaurants, seed: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        customers, tables = np.zeros(CLASSES + 1), np.zeros(CLASSES + 1)
-        for number, batch in enumerate(batches):
-            if len(batch):
-                classes, n, starts = _cells(batch)
-                own, parent, _, _ = model.sweep(classes, n, starts, seed + number)
-                customers += np.append(np.bincount(classes, n, CLASSES), own.sum())
-                tables += np.append(np.bincount(classes, own, CLASSES), parent.sum())
-        yield pa.record_batch([pa.array(np.arange(CLASSES + 1, dtype=np.int32)), pa.array(customers), pa.array(tables)], ["class", "customers", "tables"])
-    return run
-
-
-def _lexicon(model: Restaurants, seed: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            if len(batch):
-                classes, n, starts = _cells(batch)
-                _, _, tables, parent = model.sweep(classes, n, starts, seed + number)
-                own = pa.ListArray.from_arrays(pa.array(np.append(starts, len(n)).astype(np.int32)), pa.array((n - model.discounts[0] * tables).astype(np.float32)))
-                yield pa.record_batch([batch.column("word"), pa.array(np.add.reduceat(n, starts)), batch.column("classes"), own, pa.array(parent)],
-                                      ["word", "total", "classes", "own", "parent"])
-    return run
-
-
-def learn(texts: DataFrame) -> tuple[Restaurants, DataFrame, int]:
-    """Fit the model to all rows of the column ``text``: the restaurants' totals, the table of words
-    (training count ``total``, customers less discounts by class, parent probability), and the token count."""
-    counted = texts.select("text").mapInArrow(_count, "word bigint, class int, n bigint").groupBy("word", "class").agg(F.sum("n").alias("n"))
-    words = written(counted.groupBy("word").agg(F.collect_list(F.struct("class", "n")).alias("cells"))
-                    .select("word", F.col("cells.class").alias("classes"), F.col("cells.n").alias("ns")), "word-counts")
-    times = lambda k: F.sum(F.size(F.filter("ns", lambda n: n == k)))
-    one, two, single, double, vocabulary, tokens = words.agg(
-        times(1), times(2), F.count_if(F.size("ns") == 1), F.count_if(F.size("ns") == 2), F.count("*"),
-        F.sum(F.aggregate("ns", F.lit(0).cast("bigint"), lambda a, b: a + b))).first()
-    discount = lambda ones, twos: min(0.95, max(0.05, (ones or 0) / max(1, (ones or 0) + 2 * (twos or 0))))
-    start = np.append(np.full(CLASSES, (tokens or 0) / CLASSES), vocabulary)
-    model = Restaurants(start, start * 0.5, (discount(one, two), discount(single, double)), vocabulary)
-    for number in range(ROUNDS):
-        total = (words.mapInArrow(_totals(model, number * 1_000_003), "class int, customers double, tables double").groupBy("class")
-                 .agg(F.sum("customers").alias("customers"), F.sum("tables").alias("tables")).orderBy("class").toPandas())
-        if len(total):
-            model = Restaurants(total["customers"].to_numpy(), total["tables"].to_numpy(), model.discounts, vocabulary)
-    lexicon = words.mapInArrow(_lexicon(model, 7), "word bigint, total bigint, classes array<int>, own array<float>, parent double")
-    return model, written(lexicon, "lexicon"), tokens or 0
-
-
-def _score_frequent(model: Restaurants, frequent, tokens: int):
-    """Per text, what its frequent words add to the scores; and a row for every other word."""
-    order = np.argsort(frequent["word"].to_numpy(np.int64).view(np.uint64))
-    known = frequent["word"].to_numpy(np.int64).view(np.uint64)[order]
-    weight, room = model.new_table(), STRENGTH + model.customers[:-1]
-    chance = frequent["parent"].to_numpy(float)[order][:, None] * weight
-    for row, k in enumerate(order):
-        chance[row, frequent["classes"].iloc[k]] += frequent["own"].iloc[k]
-    chance = np.log10(chance / room).astype(np.float32)
-    base = np.log10((frequent["total"].to_numpy(float)[order] + 0.1) / (tokens + 0.1 * (model.vocabulary + 1)))
-
+def _seated(rows: DataFrame, discount: float, seed: int, name: str) -> DataFrame:
+    """``rows`` with the tables that ``n`` customers take, given the weight ``pull`` of a new table: those of
+    the last seating (``tables``) and the average of several (``mean``)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
-            for first, last, data, offsets in text_chunks(batch.column(1)):
-                words, classes, row = _tokens(data, offsets)
-                place = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
-                hit = known[place] == words if len(known) else np.zeros(len(words), bool)
-                n, here = last - first, (row[hit], place[hit], classes[hit])
-                own = ids.slice(first, n)
-                rest = np.flatnonzero(~hit)
-                # a text's own row has no class, and spreads over the join's partitions by a made-up word
-                spread = mix(np.arange(n, dtype=np.uint64) + np.uint64(first)).view(np.int64) | 1
-                yield pa.record_batch([
-                    pa.concat_arrays([own, own.take(pa.array(row[rest]))]), pa.array(np.concatenate([spread, words[rest].view(np.int64)])),
-                    pa.array(np.concatenate([np.full(n, -1), classes[rest]]).astype(np.int32)),
-                    pa.array(np.concatenate([np.bincount(row, minlength=n), np.zeros(len(rest), np.int64)])),
-                    pa.array(np.concatenate([np.bincount(here[0], minlength=n), np.zeros(len(rest), np.int64)])),
-                    pa.array(np.concatenate([np.bincount(here[0], base[here[1]], n), np.zeros(len(rest))])),
-                    pa.array(np.concatenate([np.bincount(here[0], chance[here[1], here[2]], n), np.zeros(len(rest))]))],
-                    ["doc_id", "word", "class", "n_tokens", "n_known", "base", "score"])
-    return run
+            n, pull = batch.column("n").to_numpy(), batch.column("pull").to_numpy()
+            rng = np.random.default_rng([seed, int(batch.column("word").to_numpy().view(np.uint64).sum())])
+            seatings = [_seat(rng, n, pull, discount) for _ in range(SEATINGS)]
+            yield pa.record_batch([*batch.columns, pa.array(seatings[-1].astype(np.int64)), pa.array(np.mean(seatings, axis=0))],
+                                  [*batch.schema.names, "tables", "mean"])
+    schema = StructType(list(rows.schema)).add("tables", LongType()).add("mean", DoubleType())
+    return written(rows.mapInArrow(run, schema), name)
+
+
+def learn(texts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, float, int, int]:
+    """Fit the model to all rows of the column ``text``.
+
+    Returns the pairs (``before``, ``word``, customers less discounts ``own``), the restaurants (``before``,
+    ``room`` and the weight ``fresh`` of a new table), the words (``word``, training count ``total``,
+    probability ``parent`` in the parent restaurant), that of an unseen word, and the sizes of the vocabulary and of
+    the training texts in tokens."""
+    pairs = written(texts.select("text").mapInArrow(_count, "before bigint, word bigint, n bigint")
+                    .groupBy("before", "word").agg(F.sum("n").alias("n")), "word-pairs")
+    by_word = written(pairs.groupBy("word").agg(F.sum("n").alias("total"), F.count("*").alias("n")), "words")
+    by_before = written(pairs.groupBy("before").agg(F.sum("n").alias("customers"), F.count("*").cast("double").alias("mean")), "restaurants")
+    counts = lambda table: table.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    discount, above = (min(0.95, max(0.05, one / max(1, one + 2 * two))) for one, two in map(counts, (pairs, by_word)))
+    vocabulary, tokens = by_word.agg(F.count("*"), F.coalesce(F.sum("total"), F.lit(0))).first()
+
+    repeated, words, restaurants, parent_tables = pairs.where("n > 1"), by_word, by_before, vocabulary
+    for sweep in range(SWEEPS + 1):
+        served = _seated(words.withColumn("pull", F.lit((STRENGTH + above * parent_tables) / (vocabulary + 1))), above, 2 * sweep, "parent")
+        customers, parent_tables = served.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("mean"), F.lit(0.0))).first()
+        unseen = (STRENGTH + above * parent_tables) / (vocabulary + 1) / (STRENGTH + customers)
+        parents = served.select("word", "total", ((F.col("n") - above * F.col("mean")) / (STRENGTH + customers) + unseen).alias("parent"))
+        rooms = restaurants.select("before", (STRENGTH + F.col("customers")).alias("room"), (STRENGTH + discount * F.col("mean")).alias("fresh"))
+        if sweep < SWEEPS:
+            seated = _seated(repeated.join(parents, "word").join(rooms, "before")
+                             .select("before", "word", "n", (F.col("fresh") * F.col("parent")).alias("pull")), discount, 2 * sweep + 1, "seated-pairs")
+            more = lambda key, column: seated.groupBy(key).agg(F.sum(F.col(column) - 1).alias("more"))
+            words = by_word.join(more("word", "tables"), "word", "left").select("word", "total", (F.col("n") + F.coalesce("more", F.lit(0))).alias("n"))
+            restaurants = written(by_before.join(more("before", "mean"), "before", "left")
+                                  .select("before", "customers", (F.col("mean") + F.coalesce("more", F.lit(0.0))).alias("mean")), "restaurants")
+    own = (pairs.where("n = 1").select("before", "word", F.lit(1 - discount).alias("own"))
+           .union(seated.select("before", "word", F.col("n") - discount * F.col("mean"))))
+    return own, rooms, parents, unseen, vocabulary, tokens
 
 
 def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -197,20 +134,21 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
     ``perplexity``. A NULL text counts as empty: it has only its end. Rows that share an id, or have none, are
     scored together. Without training texts both scores are 0.
     """
-    model, lexicon, tokens = learn(training.select(F.col(text_column).alias("text")))
-    frequent = written(lexicon.orderBy(F.desc("total"), "word").limit(LOCAL_WORDS), "frequent-words").toPandas()
+    own, rooms, parents, unseen, vocabulary, tokens = learn(training.select(F.col(text_column).alias("text")))
+    base = F.log10((F.coalesce("total", F.lit(0)) + 0.1) / F.lit(tokens + 0.1 * (vocabulary + 1))).alias("base")
+    known = own.join(rooms, "before").join(parents, "word").select(
+        "before", "word", base, F.log10((F.col("own") + F.col("fresh") * F.col("parent")) / F.col("room")).alias("score"))
     parts = (documents.select(F.col(id_column).cast("bigint"), F.col(text_column))
-             .mapInArrow(_score_frequent(model, frequent, tokens), "doc_id bigint, word bigint, class int, n_tokens bigint, n_known bigint, base double, score double"))
-    weight = F.get(F.array(*map(F.lit, model.new_table().tolist())), F.col("class"))
-    room = F.get(F.array(*map(F.lit, (STRENGTH + model.customers[:-1]).tolist())), F.col("class"))
-    seated = F.coalesce(F.get("own", F.array_position("classes", F.col("class")).cast("int") - 1).cast("double"), F.lit(0.0))
-    chance = (seated + weight * F.coalesce("parent", F.lit(model.base()))) / room
-    base = (F.coalesce("total", F.lit(0)) + 0.1) / F.lit(tokens + 0.1 * (model.vocabulary + 1))
-    joined = parts.join(lexicon, "word", "left")
-    word = F.col("class") >= 0
-    return (joined.select("doc_id", "n_tokens", F.when(word, F.col("total").isNotNull().cast("bigint")).otherwise(F.col("n_known")).alias("n_known"),
-                          F.when(word, F.log10(base)).otherwise(F.col("base")).alias("base"), F.when(word, F.log10(chance)).otherwise(F.col("score")).alias("score"))
-            .groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("score").alias("score"))
+             .mapInArrow(_count_by_text, "doc_id bigint, before bigint, word bigint, n bigint"))
+    # a row with the sums of a text's known pairs, and one for each pair that was not learned
+    new = lambda name: F.when(F.col("score").isNull(), F.col(name)).alias(name)
+    sums = written(parts.join(known, ["before", "word"], "left").groupBy("doc_id", new("before"), new("word"))
+                   .agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("base")).alias("base"), F.sum(F.col("n") * F.col("score")).alias("score")), "text-sums")
+    chance = F.coalesce("parent", F.lit(unseen)) * F.coalesce(F.col("fresh") / F.col("room"), F.lit(1.0))
+    backed_off = (sums.where("word IS NOT NULL").select("doc_id", "before", "word", "n").join(parents, "word", "left").join(rooms, "before", "left")
+                  .select("doc_id", "n", F.when(F.col("total").isNotNull(), F.col("n")).otherwise(0).alias("n_known"), F.col("n") * base, F.col("n") * F.log10(chance)))
+    return (sums.where("word IS NULL").select("doc_id", "n", F.col("n").alias("n_known"), "base", "score").union(backed_off)
+            .groupBy("doc_id").agg(F.sum("n").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("score").alias("score"))
             .select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"), "base_score", "score",
                     F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity")))
 

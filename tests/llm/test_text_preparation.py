@@ -137,6 +137,14 @@ def test_language_model_base_and_unseen_words(spark, texts):
     assert score_texts(docs, docs.limit(0)).where("score = 0 AND base_score = 0").count() == len(texts)
 
 
+def test_language_model_knows_what_follows_each_word(spark):
+    # made-up words in a ring: each is always followed by the same one
+    ring = [f"word{i}" for i in range(400)]
+    learned = table(spark, [(i, " ".join(ring[20 * i:] + ring[:20 * i])) for i in range(20)])
+    row = score_texts(table(spark, [(1, " ".join(ring))]), learned).first()
+    assert row.n_known == 401 and row.score > -0.2 * 400
+
+
 def test_language_profiles(spark):
     rng = random.Random(3)
     make = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(30))
