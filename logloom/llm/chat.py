@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logloom.sources.tables import read_table
 
 BEGIN, END = "<|im_start|>", "<|im_end|>\n"
-PART_TURNS = 256
+PART_TURNS, CONTEXT_TURNS = 256, 16
 
 
 def _header(turn: Column, speaker: Column) -> Column:
@@ -21,7 +21,7 @@ def _header(turn: Column, speaker: Column) -> Column:
             .otherwise(F.concat(F.lit(BEGIN + "user name="), turn["speaker"], F.lit("\n"))))
 
 
-def speaker_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+def speaker_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS, context_turns: int = CONTEXT_TURNS) -> DataFrame:
     """Render each conversation once for every participant.
 
     Takes ``conv_id``, ``turn``, ``role`` (the speaker) and ``text``. Returns ``conv_id``, ``speaker``,
@@ -29,7 +29,8 @@ def speaker_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS)
     (``begin`` and ``end`` in characters, end excluded): the speaker's words and their end mark.
 
     A conversation longer than ``part_turns`` turns comes in consecutive parts, so no row grows without
-    bound. ``system`` turns stay as they are and are no participant's. Turns order by number, then
+    bound. Each later part begins with the system turns so far (equal texts once) and the last ``context_turns``
+    turns before it; these are not learned again and not counted in ``n_turns``. ``system`` turns stay as they are and are no participant's. Turns order by number, then
     speaker and text; exact repeats count once; a NULL turn number comes first, a NULL speaker is
     ``unknown`` and a NULL text is empty. Marks inside texts are broken up, so they can't end a turn.
     Other columns are ignored.
@@ -38,17 +39,25 @@ def speaker_perspectives(conversations: DataFrame, part_turns: int = PART_TURNS)
         F.col("turn"), F.coalesce("role", F.lit("unknown")).alias("speaker"),
         F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |")).alias("text")).alias("said"))
     speakers = turns.select(F.col("conv_id").alias("conversation"), F.col("said.speaker").alias("speaker")).where("speaker <> 'system'").distinct()
-    parts = turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set("said")).alias("turns"))
+    recent = turns.where(F.pmod(F.floor("said.turn"), F.lit(part_turns)) >= part_turns - context_turns).select("conv_id", F.col("part") + 1, "said")
+    system = (turns.where("said.speaker = 'system'").groupBy(F.col("conv_id").alias("conversation"), "said.text")
+              .agg(F.min(F.struct("part", "said")).alias("first")))
+    instructions = (turns.select("conv_id", "part").distinct()
+                    .join(system, F.col("conv_id").eqNullSafe(F.col("conversation")) & (F.col("part") > F.col("first.part"))).select("conv_id", "part", "first.said"))
+    again = recent.union(instructions)
+    all_turns = turns.withColumn("new", F.lit(True)).union(again.withColumn("new", F.lit(False)))
+    parts = (all_turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(F.struct("said.*", "new"))).alias("turns"))
+             .where(F.exists("turns", lambda t: t["new"])))
     views = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("conversation")))
     speaker = F.col("speaker")
     pieces = F.transform("turns", lambda t: F.struct(
-        (t["speaker"] == speaker).alias("own"), F.char_length(_header(t, speaker)).alias("head"),
+        ((t["speaker"] == speaker) & t["new"]).alias("own"), t["new"].alias("new"), F.char_length(_header(t, speaker)).alias("head"),
         F.concat(_header(t, speaker), t["text"], F.lit(END)).alias("piece")))
     views = views.select("conv_id", "speaker", "part", pieces.alias("pieces"))
     start = lambda i: F.aggregate(F.slice("pieces", F.lit(1), i), F.lit(0), lambda total, p: total + F.char_length(p["piece"]))
     spans = F.transform("pieces", lambda p, i: F.struct(p["own"].alias("own"), (start(i) + p["head"]).alias("begin"),
                                                          (start(i) + F.char_length(p["piece"])).alias("end")))
-    return views.select("conv_id", "speaker", "part", F.size("pieces").alias("n_turns"),
+    return views.select("conv_id", "speaker", "part", F.size(F.filter("pieces", lambda p: p["new"])).alias("n_turns"),
                         F.array_join(F.transform("pieces", lambda p: p["piece"]), "").alias("rendered"),
                         F.transform(F.filter(spans, lambda s: s["own"]), lambda s: F.struct(s["begin"].alias("begin"), s["end"].alias("end"))).alias("learned"))
 

@@ -208,3 +208,13 @@ def test_each_speaker_becomes_the_assistant(spark):
     assert view.rendered == ("<|im_start|>system\nBe brief.<|im_end|>\n<|im_start|>user name=Ann\nHi<|im_end|>\n"
                              "<|im_start|>assistant\nYes< |im_end|><|im_end|>\n<|im_start|>user name=Cy\n<|im_end|>\n")
     assert [view.rendered[s.begin:s.end] for s in view.learned] == ["Yes< |im_end|><|im_end|>\n"]
+
+
+def test_later_parts_of_a_conversation_keep_their_context(spark):
+    # made-up dialogue
+    turns = [(1, 0, "system", "Be brief."), *((1, i, "Ann" if i % 2 else "Bo", f"say {i}") for i in range(1, 8))]
+    views = speaker_perspectives(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string"), 4, 2).where("speaker = 'Bo'")
+    first, second = views.orderBy("part").collect()
+    assert (first.n_turns, second.n_turns) == (4, 4)
+    assert re.findall("Be brief|say .", second.rendered) == ["Be brief", *(f"say {i}" for i in range(2, 8))]
+    assert [second.rendered[s.begin:s.end] for s in second.learned] == ["say 4<|im_end|>\n", "say 6<|im_end|>\n"]
