@@ -26,3 +26,21 @@ def sample_of(df: DataFrame, rows: int, key: Column, seed: int = 1) -> DataFrame
 def training_part(key: Column) -> Column:
     """Whether a document may be learned from: its id's CRC-32 modulo 4 is not 2."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % 4 != 2
+
+
+def with_values(rows: DataFrame, values: DataFrame, key: str, count: str) -> DataFrame:
+    """``rows`` with the columns that ``values`` has for their ``key`` (a ``bigint``); NULL where it has none.
+
+    ``count`` is the column of ``values`` that says how many rows have the key. Keys of over a thousandth of
+    all rows, of which there are fewer than a thousand, are looked up in a broadcast table; all other rows are
+    joined by key. So no task gets all rows of a common key."""
+    total = values.agg(F.sum(count)).first()[0] or 0
+    names = [c for c in values.columns if c not in (key, count)]
+    found = F.struct(*names)
+    common = F.col(count) * 1000 > total
+    rows = rows.join(F.broadcast(values.where(common).select(key, found.alias("_common"))), key, "left")
+    rest = values.where(~common).select(F.col(key).alias("_key"), found.alias("_rare"))
+    at = F.when(F.col("_common").isNull(), F.col(key)).otherwise(F.xxhash64(*[c for c in rows.columns if c != "_common"]))
+    joined = rows.withColumn("_at", at).join(rest, F.col("_at") == F.col("_key"), "left")
+    value = F.coalesce("_common", "_rare")
+    return joined.select(*[c for c in rows.columns if c != "_common"], *[value[c].alias(c) for c in names])
