@@ -30,6 +30,18 @@ def decimal_number(c: Column) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
+def without_exponent(number: Column) -> Column:
+    """The text of a DOUBLE (``1.5E-7``, ``-20.0``) in plain decimal (``0.00000015``, ``-20``)."""
+    sign = F.when(F.startswith(number, F.lit("-")), "-").otherwise("")
+    exponent = F.regexp_extract(number, r"E(-?[0-9]+)\z", 1).try_cast("int")
+    digits = F.rtrim(F.regexp_replace(number, r"^-|\.|E.*", ""), F.lit("0"))
+    whole = F.rpad(digits, exponent + 1, "0")
+    moved = (F.when(exponent < 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits))
+             .when(F.length(digits) > exponent + 1, F.concat(whole, F.lit("."), F.substring(digits, exponent + 2, F.length(digits))))
+             .otherwise(whole))
+    return F.when(exponent.isNull(), F.regexp_replace(number, r"\.0\z", "")).otherwise(F.concat(sign, moved))
+
+
 def unsigned_digits_int(c: Column) -> Column:
     """Digits only (no sign, no spaces) as BIGINT, else NULL."""
     return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("bigint"))

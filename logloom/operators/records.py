@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logloom.functions.json_text import json_object, member_integer, member_text
+from logloom.functions.json_text import json_object, last_value_counts, member_integer, member_text
 from logloom.functions.numbers import decimal_number, strict_cast, strict_int, strict_long
 from logloom.functions.text import split_fields, strip_trailing, trim_control
 from logloom.functions.times import event_time, order_time
@@ -28,7 +28,7 @@ CLICK_RECORD = T.StructType([
 RATING_RECORD = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("user_id", T.StringType()),
     T.StructField("item_id", T.StringType()), T.StructField("rating", T.DoubleType()),
-    T.StructField("ts", T.LongType()), T.StructField("rating_text", T.StringType())])
+    T.StructField("ts", T.LongType())])
 
 
 def computed_once(df: DataFrame, expr: Column, name: str, keep: tuple[str, ...] | list[str]) -> DataFrame:
@@ -42,6 +42,13 @@ def computed_once(df: DataFrame, expr: Column, name: str, keep: tuple[str, ...]
     return df.select(*keep, F.explode(F.array(expr)).alias(name))
 
 
+def json_objects(lines: DataFrame, keep: tuple[str, ...] | list[str]) -> DataFrame:
+    """Select ``keep`` plus ``j``: ``value`` parsed, NULL unless it is one complete JSON object. If an object
+    repeats a name, its last value counts."""
+    with last_value_counts(lines.sparkSession):
+        return computed_once(lines, json_object(F.col("value")), "j", keep)
+
+
 def parse_delimited(lines: DataFrame, pattern: str, schema: T.StructType, value_col: str = "value",
                     keep: tuple[str, ...] = ("line_id",), on_error: str = "drop") -> DataFrame:
     """Trim each line, split it on ``pattern``, keep lines with exactly ``len(schema)`` fields and
@@ -118,8 +125,7 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
     """Typed ratings from ``ratings.dat`` (``::``) and ``ratings.tsv`` (tab) lines.
 
     Keeps lines with four fields, a finite numeric rating and an integer time, so the TSV header and
-    bad ratings go. Columns: ``line_id, user_id, item_id, rating, ts`` plus ``rating_text`` (the
-    rating as written, for exact decimal means).
+    bad ratings go. Columns: ``line_id, user_id, item_id, rating, ts``.
     """
     f = _rating_fields(lines)
     out = f.select("line_id",
@@ -127,7 +133,6 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
                    F.get("_f", 1).alias("item_id"),
                    decimal_number(F.get("_f", 2)).alias("rating"),
                    strict_long(F.get("_f", 3)).alias("ts"),
-                   F.get("_f", 2).alias("rating_text"),
                    F.size("_f").alias("_n"))
     return out.where((F.col("_n") == 4) & F.col("rating").isNotNull() & F.col("ts").isNotNull()).drop("_n") \
         .to(RATING_RECORD)
@@ -203,7 +208,7 @@ def order_fields(lines: DataFrame) -> DataFrame:
     """Shop orders as :func:`parse_order_json` returns them, plus ``amount``: money as BIGINT when it is
     a JSON number or a string of digits."""
     order = F.col("j")
-    return (computed_once(lines, json_object(F.col("value")), "j", ["line_id"])
+    return (json_objects(lines, ["line_id"])
             .where(order.isNotNull())
             .select("line_id",
                     strict_long(member_text(order, "$.id")).alias("id"),
@@ -225,5 +230,5 @@ def activity_fields(lines: DataFrame) -> DataFrame:
     all NULL for a line that is not one complete JSON object."""
     event = F.col("j")
     members = {"id": "$.id", "type": "$.type", "actor_url": "$.actor.url", "actor_login": "$.actor.login"}
-    return (computed_once(lines, json_object(F.col("value")), "j", ["line_id"])
+    return (json_objects(lines, ["line_id"])
             .select("line_id", *[member_text(event, path).alias(name) for name, path in members.items()]))

@@ -403,7 +403,7 @@ def foreach_log_sink(spark: SparkSession, source_dir: str, out_dir: str | None =
         with filesystem.open_output_stream(f"{base}/part-{part:05d}.json") as out:
             out.write(json.dumps({"partition_id": part, "rows": n}).encode())
 
-    foreach_sink(_records(spark, source_dir), write_count, per="partition")
+    foreach_sink(_records(spark, source_dir).select("line_id"), write_count, per="partition")
     return spark.read.schema("partition_id int, rows bigint").json(target)
 
 

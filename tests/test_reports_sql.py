@@ -25,7 +25,8 @@ CASES = [
     (searches, ["parse_search_messages", "enrich_ip_region_job", "keyword_counts_by_province",
                 "sessions_per_province_day", "late_search_share", "retried_messages", "keyword_sessions_funnel"]),
     (orders, ["parse_order_json", "orders_to_versioned_table", "update_orders_by_key", "delete_orders_by_key",
-              "orders_db_append", "orders_upsert_by_key", "apply_order_changes", "order_revenue_by_area_category"]),
+              "orders_db_append", "orders_upsert_by_key", "apply_order_changes", "order_revenue_by_area_category", "order_version_log",
+              "order_change_script"]),
 ]
 PARAMS = [pytest.param(mod, name, id=name) for mod, names in CASES for name in names]
 

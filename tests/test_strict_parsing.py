@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from logloom.functions.numbers import strict_long
 from logloom.functions.times import event_time
 from logloom.operators.records import activity_fields, device_entries, order_fields, parse_order_json
-from logloom.plans.ratings import exact_mean, rounded_mean
+from logloom.plans.ratings import exact_mean, rounded_mean, unrounded_mean
 
 
 def lines(spark, *values):
@@ -48,3 +48,21 @@ def test_activity_with_an_actor_that_is_no_object(spark):
     rows = activity_fields(lines(spark, '{"id":1,"type":"a","actor":"x"}', '{"id":"2","type":"b","actor":[1]}',
                                  '{"id":3,"type":"c","actor":{"url":"u","login":"l"}}', "no")).orderBy("line_id").collect()
     assert [tuple(r)[1:] for r in rows] == [("1", "a", None, None), ("2", "b", None, None), ("3", "c", "u", "l"), (None,) * 4]
+
+
+def test_the_last_value_of_a_repeated_name_counts(spark):
+    got = parse_order_json(lines(spark, '{"id":1,"money":1,"money":2.5}', '{"id":2,"note":{"x":1,"x":2}}')).orderBy("line_id").collect()
+    assert [(r.id, r.money) for r in got] == [(1, "2.5"), (2, None)]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_numbers_lose_their_exponent(spark):
+    written = {"1e40": "1" + "0" * 40, "-1.5e-25": "-0." + "0" * 24 + "15", "1.25e9": "1250000000", "123456.78e3": "123456780", "1.2345678912e8": "123456789.12",
+               "0e5": "0", "-2e1": "-20", "2.5e0": "2.5", "1e7": "10000000", "5e-4": "0.0005"}
+    got = parse_order_json(lines(spark, *[f'{{"id":1,"money":{n}}}' for n in written])).orderBy("line_id").collect()
+    assert [r.money for r in got] == list(written.values())
+
+
+def test_a_mean_keeps_all_its_digits(spark):
+    rows = spark.createDataFrame([(1.0,), (1.0,), (2.0,)], "rating double")
+    assert rows.agg(unrounded_mean()).first()[0] == 4 / 3
