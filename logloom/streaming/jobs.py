@@ -17,6 +17,7 @@ from logloom.functions.network import ipv4_to_long
 from logloom.functions.text import tokens
 from logloom.operators.geo import enrich_ip_region, region_ranges
 from logloom.operators.records import parse_search_events
+from logloom.sources.paths import list_subfolders
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -38,14 +39,13 @@ def run_to_end(writer, checkpoint: str) -> None:
 
 
 def batch_folder_writer(out_path: str, fmt: str = "json") -> BatchFn:
-    """foreachBatch function: write each non-empty batch to ``out_path/batch_id=N`` (overwrite).
-    The first batch is written even if empty, so that readers find the folder."""
+    """foreachBatch function: write each non-empty batch to ``out_path/batch_id=N`` (overwrite)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         # The emptiness check and the write read the same computed batch.
         batch.persist()
         try:
-            if batch_id == 0 or not batch.isEmpty():
+            if not batch.isEmpty():
                 batch.write.mode("overwrite").format(fmt).save(f"{out_path}/batch_id={batch_id}")
         finally:
             batch.unpersist()
@@ -53,6 +53,27 @@ def batch_folder_writer(out_path: str, fmt: str = "json") -> BatchFn:
     return write
 
 
+def written_batches(spark: SparkSession, out_path: str) -> list[int]:
+    """Numbers of the completely written batch folders under ``out_path``; none if it doesn't exist."""
+    return sorted(int(name.split("=", 1)[1]) for name, done in list_subfolders(spark, out_path) if name.startswith("batch_id=") and done)
+
+
+def read_batches(spark: SparkSession, out_path: str, schema: str, fmt: str = "json") -> DataFrame:
+    """All rows of all batch folders with their ``batch_id``; an empty table if nothing was written yet."""
+    whole = f"{schema}, batch_id bigint"
+    if not written_batches(spark, out_path):
+        return spark.createDataFrame([], whole)
+    return spark.read.schema(whole).format(fmt).load(out_path)
+
+
+def read_latest_values(spark: SparkSession, out_path: str, schema: str, keys: list[str], fmt: str = "json") -> DataFrame:
+    """The newest row of every key, from a query in ``update`` mode, whose batches hold changed keys only."""
+    rows = read_batches(spark, out_path, schema, fmt)
+    names = [c for c in rows.columns if c != "batch_id"]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in names if c not in keys]), "batch_id").alias("row"))
+    return latest.select(*keys, "row.*").select(*names)
+
+
 # --------------------------------------------------------------------------- per-batch word count
 
 def interval_word_counts(lines: DataFrame, time_col: str, interval: str = "5 seconds",
@@ -102,7 +123,7 @@ def read_interval_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """Sum the per-batch outputs into one row per (interval, word). An interval whose lines were
     split across two micro-batches is added up here."""
     field = F.split("value", "\t")
-    parts = spark.read.text(out_path).select(
+    parts = read_batches(spark, out_path, "value string", "text").select(
         F.timestamp_micros(field[0].cast("bigint")).alias("batch_start"), F.timestamp_micros(field[1].cast("bigint")).alias("batch_end"),
         field[2].alias("word"), field[3].cast("bigint").alias("n"))
     return parts.groupBy("batch_start", "batch_end", "word").agg(F.sum("n").cast("bigint").alias("n"))
@@ -133,10 +154,7 @@ def start_running_totals(messages: DataFrame, checkpoint: str, out_path: str, ou
 def read_latest_batch(spark: SparkSession, out_path: str, schema: str) -> DataFrame:
     """The output of the newest committed batch folder (the latest complete result); only that
     folder is read, however many batches came before."""
-    from logloom.sources.paths import list_subfolders
-
-    batches = [int(name.split("=", 1)[1]) for name, done in list_subfolders(spark, out_path)
-               if name.startswith("batch_id=") and done]
+    batches = written_batches(spark, out_path)
     if not batches:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).json(f"{out_path}/batch_id={max(batches)}")
@@ -158,10 +176,11 @@ def keyword_window_counts(messages: DataFrame, size: str = "4 seconds", slide: s
 def start_window_counts(messages: DataFrame, checkpoint: str, out_path: str, size: str = "4 seconds",
                         slide: str = "2 seconds", watermark: str | None = None,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Without a watermark: ``complete`` output (every window each batch, no row dropped as late).
-    With one: ``append`` output, each window emitted once after the watermark passes it."""
+    """Without a watermark, each batch writes the windows that it changed and no row is dropped as late
+    (:func:`read_latest_values` gives the current counts). With one, each window is written once, after the
+    watermark has passed it."""
     counts = keyword_window_counts(messages, size, slide, watermark)
-    mode = "append" if watermark else "complete"
+    mode = "append" if watermark else "update"
     writer = counts.writeStream.outputMode(mode).foreachBatch(batch_folder_writer(out_path))
     return run(writer, checkpoint, trigger)
 
@@ -171,8 +190,7 @@ WINDOW_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, keyword str
 
 def read_appended(spark: SparkSession, out_path: str, schema: str) -> DataFrame:
     """All rows emitted by an append-mode query (the ``batch_id`` folder column left out)."""
-    names = [field.split()[0] for field in schema.split(",")]
-    return spark.read.schema(schema).json(out_path).select(*names)
+    return read_batches(spark, out_path, schema).drop("batch_id")
 
 
 # --------------------------------------------------------------------------- word count over merged streams
@@ -188,22 +206,20 @@ def merged_word_count(*streams: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- region ETL
 
 def region_lines(messages: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Well-formed messages as ``session,ip,datetime,keyword,province,city`` lines (empty text
-    when the address matches no range). The static range table goes through the checked
+    """Well-formed messages as ``session,ip,datetime,keyword,province,city`` lines in the column ``value``
+    (empty text when the address matches no range; a space for each line break). The static range table goes through the checked
     broadcast of :func:`logloom.operators.geo.enrich_ip_region`, so each task builds the lookup
     once for all its rows."""
-    events = (valid_events(messages).select("topic_partition", "topic_offset", "session_id", "ip", "datetime",
-                                            "keyword")
+    events = (valid_events(messages).select("session_id", "ip", "datetime", "keyword")
               .withColumn("_ip", ipv4_to_long(F.col("ip"))))
     joined = enrich_ip_region(events, region_ranges(ranges), ip_num_col="_ip")
     line = F.concat_ws(",", "session_id", "ip", "datetime", "keyword",
                        F.coalesce("province", F.lit("")), F.coalesce("city", F.lit("")))
-    return joined.select("topic_partition", "topic_offset", line.alias("value"))
+    return joined.select(F.translate(line, "\r\n", "  ").alias("value"))
 
 
 def start_region_etl(messages: DataFrame, ranges: DataFrame, checkpoint: str, out_path: str,
                      trigger: dict | None = None) -> StreamingQuery:
-    """Append each non-empty batch of region lines to its own folder (JSON lines carrying the
-    topic position and the text line)."""
-    writer = region_lines(messages, ranges).writeStream.foreachBatch(batch_folder_writer(out_path))
+    """Write each non-empty batch of region lines to its own text folder."""
+    writer = region_lines(messages, ranges).writeStream.foreachBatch(batch_folder_writer(out_path, "text"))
     return run(writer, checkpoint, trigger)

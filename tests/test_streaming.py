@@ -62,7 +62,7 @@ def test_sliding_windows_complete_and_watermarked(spark):
     feed(spark, src, BATCHES)
     ckpt, out = fresh("ckpt"), fresh("out")
     jobs.start_window_counts(stream(spark, src), ckpt, out).awaitTermination()
-    rows = jobs.read_latest_batch(spark, out, jobs.WINDOW_COUNT_SCHEMA)
+    rows = jobs.read_latest_values(spark, out, jobs.WINDOW_COUNT_SCHEMA, ["window_start", "window_end", "keyword"])
     first = {r.keyword: r.n for r in rows.where(F.second("window_start") == 0).collect()}
     assert first == {"a": 3, "b": 1}
     ckpt, out = fresh("ckpt"), fresh("out")
@@ -91,14 +91,13 @@ def test_per_batch_counts_are_not_accumulated(spark):
 
 def test_region_lines_and_merged_word_count(spark):
     src, ckpt, out = fresh("src"), fresh("ckpt"), fresh("out")
-    add_batch(spark, src, [(0, 1, None, "s,121.76.107.140,20210621154830895,kw"), (0, 2, None, "x,bad,1,kw"),
+    add_batch(spark, src, [(0, 1, None, "s,121.76.107.140,20210621154830895,k\r\nw"), (0, 2, None, "x,bad,1,kw"),
                            (0, 3, None, "too,few")])
     ranges = spark.createDataFrame([(2035023872, 2035154943, "中国|0|P|C|isp")],
                                    "ip_start bigint, ip_end bigint, region string")
     jobs.start_region_etl(stream(spark, src), ranges, ckpt, out).awaitTermination()
-    got = {r.topic_offset: r.value for r in jobs.read_appended(spark, out, "topic_offset bigint, value string")
-           .collect()}
-    assert got == {1: "s,121.76.107.140,20210621154830895,kw,P,C", 2: "x,bad,1,kw,,"}
+    got = sorted(r.value for r in spark.read.text(out).collect())
+    assert got == ["s,121.76.107.140,20210621154830895,k  w,P,C", "x,bad,1,kw,,"]
 
     a, b, ckpt, out = fresh("a"), fresh("b"), fresh("ckpt"), fresh("out")
     spark.createDataFrame([("x y",), ("x",)], "value string").write.parquet(a)
@@ -116,7 +115,18 @@ def test_region_etl_restart_writes_each_message_once(spark):
     jobs.start_region_etl(stream(spark, src), ranges, ckpt, out).awaitTermination()   # nothing new
     add_batch(spark, src, [message(2, 3, "c")])
     jobs.start_region_etl(stream(spark, src), ranges, ckpt, out).awaitTermination()
-    got = jobs.read_appended(spark, out, "topic_offset bigint, value string").collect()
-    assert sorted(r.topic_offset for r in got) == [0, 1, 2]
+    got = spark.read.text(out).collect()
+    assert sorted(r.value.split(",")[0] for r in got) == ["s0", "s1", "s2"]
     assert all(r.value.endswith(",P,C") for r in got)
     assert sorted(os.listdir(out)) == ["batch_id=0", "batch_id=1"]
+
+
+def test_a_batch_writes_only_the_windows_it_changed(spark):
+    src, ckpt, out = fresh("src"), fresh("ckpt"), fresh("out")
+    add_batch(spark, src, [message(0, 1, "a"), message(1, 21, "b")])
+    add_batch(spark, src, [(0, 9, None, "too,few")])
+    add_batch(spark, src, [message(2, 41, "c")])
+    jobs.start_window_counts(stream(spark, src), ckpt, out).awaitTermination()
+    rows = jobs.read_batches(spark, out, jobs.WINDOW_COUNT_SCHEMA).collect()
+    assert sorted((r.batch_id, r.keyword) for r in rows) == [(0, "a"), (0, "a"), (0, "b"), (0, "b"), (2, "c"), (2, "c")]
+    assert sorted(os.listdir(out)) == ["batch_id=0", "batch_id=2"]
