@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 import pandas as pd
 
-TABLES = ["query_log", "rating_lines", "search_messages", "visit_messages", "ip_regions", "device_log", "order_json",
+TABLES = ["query_log", "rating_lines", "rating_archive", "search_messages", "visit_messages", "ip_regions", "device_log", "order_json",
           "order_changes", "word_lines", "lexicon", "departments", "employees", "activity_json"]
 
 
