@@ -1,8 +1,9 @@
 """Wide-column cell tables: one row per cell ``(row_key, family, qualifier, value)``.
 
-Values are stored as UTF-8 bytes, as a wide-column store keeps them. The default store is a keyed
-parquet snapshot table (:class:`logloom.operators.keyed.SnapshotTable`) keyed on row key, family
-and qualifier: writing a cell again replaces it, so the latest write wins. A store with its own
+Values are stored as UTF-8 bytes, as a wide-column store keeps them. The default store is a parquet table in
+hash buckets of the row key (:class:`logloom.operators.buckets.BucketTable`): writing a cell again replaces
+it, so the latest write wins, a write leaves other buckets' files as they are, and one row key can be looked
+up without a scan. A store with its own
 Spark connector can be read through ``scan_cells(..., fmt=..., options=...)``.
 """
 
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logloom.operators.keyed import SnapshotTable, upsert_by_key
+from logloom.operators.buckets import BucketTable
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_SCHEMA = T.StructType([T.StructField("row_key", T.BinaryType()), T.StructField("family", T.BinaryType()),
@@ -29,18 +30,31 @@ def to_cells(df: DataFrame, row_key: str, family: str = "info") -> DataFrame:
                        F.encode("qualifier", "UTF-8").alias("qualifier"), F.encode("value", "UTF-8").alias("value"))
 
 
+def cell_table(spark: SparkSession, root: str) -> BucketTable:
+    """The cell table at ``root``, which need not exist yet."""
+    return BucketTable(spark, root, CELL_SCHEMA, ["row_key"])
+
+
+def decoded(cells: DataFrame) -> DataFrame:
+    """Cells as text: ``row_key, family, qualifier, value``."""
+    return cells.select(*[F.decode(F.col(c), "UTF-8").alias(c) for c in CELL_SCHEMA.names])
+
+
 def write_cells(spark: SparkSession, df: DataFrame, root: str, row_key: str, family: str = "info") -> None:
     """Put the cells of ``df`` into the cell table at ``root``; an existing cell is replaced."""
-    table = SnapshotTable(spark, root)
-    cells = to_cells(df, row_key, family)
-    table.commit(upsert_by_key(table.read(CELL_SCHEMA), cells, CELL_KEY))
+    cell_table(spark, root).upsert(to_cells(df, row_key, family), CELL_KEY)
+
+
+def cells_of(spark: SparkSession, root: str, row_key: str) -> DataFrame:
+    """The cells of one row key as text; only its bucket is read."""
+    return decoded(cell_table(spark, root).lookup(row_key.encode()))
 
 
 def scan_cells(spark: SparkSession, root: str, fmt: str | None = None,
                options: dict[str, str] | None = None) -> DataFrame:
     """Full scan decoded to text: ``row_key, family, qualifier, value``."""
     if fmt is None:
-        raw = SnapshotTable(spark, root).read(CELL_SCHEMA)
+        raw = cell_table(spark, root).read()
     else:
         raw = spark.read.format(fmt).options(**(options or {})).load(root)
-    return raw.select(*[F.decode(F.col(c), "UTF-8").alias(c) for c in ("row_key", "family", "qualifier", "value")])
+    return decoded(raw)

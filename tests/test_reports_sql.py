@@ -2,7 +2,7 @@
 
 import pytest
 
-from logloom.plans import activity, archive, clicklog, devices, orders, quarantine, ratings, searches, staff, words
+from logloom.plans import activity, archive, clicklog, devices, orders, quarantine, ratings, searches, staff, url_index, words
 from tests.compare import assert_same_bag, data_dir, duck, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -14,6 +14,7 @@ CASES = [
                 "keyword_pairs"]),
     (ratings, ["parse_rating_lines", "rating_stats", "top_rated", "top_rated_score_sum", "rating_user_activity",
                "item_rating_histogram", "ratings_per_day", "top_rated_export_job"]),
+    (url_index, ["keyword_url_index_job"]),
     (archive, ["top_rated_movers_job"]),
     (words, ["word_count_job", "top_words_sql", "word_count_filtered_job", "count_stop_tokens_job",
              "word_counts_to_cells", "scan_word_cells"]),
