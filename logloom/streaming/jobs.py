@@ -17,6 +17,7 @@ from logloom.functions.network import ipv4_to_long
 from logloom.functions.text import tokens
 from logloom.operators.geo import enrich_ip_region, region_ranges
 from logloom.operators.records import parse_search_events
+from logloom.sources.jdbc import append_batch
 from logloom.sources.paths import list_subfolders
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -53,6 +54,20 @@ def batch_folder_writer(out_path: str, fmt: str = "json") -> BatchFn:
     return write
 
 
+def database_writer(url: str, table: str, stream: str, properties: dict[str, str] | None = None) -> BatchFn:
+    """foreachBatch function: append each non-empty batch to a database table, once even if the batch is
+    repeated. ``stream`` names the query; a query with a new checkpoint needs a new name."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                append_batch(batch.sparkSession, batch, url, table, stream, batch_id, properties)
+        finally:
+            batch.unpersist()
+
+    return write
+
+
 def written_batches(spark: SparkSession, out_path: str) -> list[int]:
     """Numbers of the completely written batch folders under ``out_path``; none if it doesn't exist."""
     return sorted(int(name.split("=", 1)[1]) for name, done in list_subfolders(spark, out_path) if name.startswith("batch_id=") and done)

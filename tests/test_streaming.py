@@ -130,3 +130,17 @@ def test_a_batch_writes_only_the_windows_it_changed(spark):
     rows = jobs.read_batches(spark, out, jobs.WINDOW_COUNT_SCHEMA).collect()
     assert sorted((r.batch_id, r.keyword) for r in rows) == [(0, "a"), (0, "a"), (0, "b"), (0, "b"), (2, "c"), (2, "c")]
     assert sorted(os.listdir(out)) == ["batch_id=0", "batch_id=2"]
+
+
+def test_batches_reach_a_database_once(spark):
+    from logloom.sources import jdbc
+
+    src, ckpt, url = fresh("src"), fresh("ckpt"), jdbc.embedded_url()
+    add_batch(spark, src, [message(0, 1, "a"), message(1, 2, "b")])
+    add_batch(spark, src, [message(2, 3, "c")])
+    schema = spark.createDataFrame([], "topic_offset bigint, value string").schema
+    jdbc.create_table(spark, url, "messages", schema, key="topic_offset")
+    rows = stream(spark, src).select("topic_offset", "value")
+    for checkpoint in (ckpt, fresh("ckpt")):  # the second run starts over, as if its checkpoint had been lost
+        jobs.run_to_end(rows.writeStream.foreachBatch(jobs.database_writer(url, "messages", "copy")), checkpoint)
+    assert sorted(r.topic_offset for r in jdbc.read_table(spark, url, "messages").collect()) == [0, 1, 2]
