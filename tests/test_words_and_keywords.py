@@ -86,3 +86,13 @@ def test_segmentation_equals_greedy_statement(spark, texts, words):
     df = spark.createDataFrame([(t,) for t in texts], "query_words string")
     got = {r.text: r.keywords for r in segment_text(df, lex).collect()}
     assert got == {t: greedy(t, set(words)) for t in set(texts)}
+
+
+def test_dropped_tokens_are_reported_beside_the_counts(spark, tmp_path):
+    from logloom.plans.words import word_count_filtered_job
+
+    lines = spark.createDataFrame([("a , b ,",), ("a ! word!",), (None,)], "value string")
+    lines.write.parquet(f"{tmp_path}/word_lines.parquet")
+    counts = word_count_filtered_job(spark, str(tmp_path), out_dir=f"{tmp_path}/out")
+    assert sorted(map(tuple, counts.collect())) == [("a", 2), ("b", 1), ("word!", 1)]
+    assert [tuple(r) for r in spark.read.json(f"{tmp_path}/out/totals").select("kept", "dropped").collect()] == [(4, 3)]
