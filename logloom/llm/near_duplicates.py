@@ -8,8 +8,9 @@ similar pair less often.
 
 Texts with the same shingle set are one class from the start. Classes that share a bucket are each
 compared with the bucket's smallest class, its head. Those that this leaves in another component than
-their head are then compared with all members below that head, in blocks of bounded size that give
-back links only. So copies never make all pairs, and yet every candidate pair is either confirmed,
+their head are then compared with the members below that head, in blocks of bounded size that give
+back links only. Texts made from one template without being duplicates would all meet there; so only texts
+that share one of their rarest shingles take part, as all pairs above the threshold do. So copies never make all pairs, and yet every candidate pair is either confirmed,
 refused, or already connected.
 """
 
@@ -19,10 +20,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.components import connected_components
+from logloom.llm.tables import written
 from logloom.llm.words import mix, shingles_of, text_chunks, word_hashes
 from logloom.sources.tables import read_table
 
@@ -117,14 +119,46 @@ def _compare_block(percent: int):
     return run
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row, shingles in enumerate(_shingle_sets(batch.column("text"))):
+            repeated = pa.array(np.zeros(len(shingles), np.int64))
+            yield pa.record_batch([*(batch.column(c).slice(row, 1).take(repeated) for c in ("id", "component", "odd")),
+                                   pa.array(np.full(len(shingles), len(shingles))), pa.array(shingles.view(np.int64))],
+                                  ["id", "component", "odd", "n", "shingle"])
+
+
+def _possibly_linked(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Ids of ``members`` that may have a link to another component.
+
+    Let every text list its shingles from rare to frequent. Two texts above the threshold then share one that
+    is among the first ``n - 2 p n / (100 + p) + 1`` of the shorter text and the first ``n - p n / 100 + 1`` of the
+    longer one (prefix filter). Members whose rare shingles nobody else has are left out without losing a link."""
+    once = members.groupBy("id", "component").agg(F.max("odd").alias("odd")).join(texts, "id")
+    rows = written(once.mapInArrow(_shingle_rows, "id bigint, component bigint, odd boolean, n bigint, shingle bigint"), "shingles")
+    frequent = rows.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    order = F.row_number().over(Window.partitionBy("id").orderBy(F.coalesce("texts", F.lit(1)), "shingle"))
+    shorter = F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)) + 1
+    longer = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1
+    rare = written(rows.join(frequent, "shingle", "left").withColumn("place", order).where(F.col("place") <= longer)
+                   .select("id", "component", "odd", "shingle", (F.col("place") <= shorter).alias("short")), "rare-shingles")
+    meeting = (rare.groupBy("shingle").agg(F.max("short").alias("short"), F.max("odd").alias("odd"), F.min("component").alias("a"), F.max("component").alias("b"))
+               .where("short AND odd AND a < b"))
+    return rare.join(meeting, "shingle", "left_semi").select("id").distinct()
+
+
 def _links_between_components(heads: DataFrame, labels: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Links that the comparison with the heads missed: members in another component than their head,
-    against all members below it."""
+    against the members below it."""
     labelled = (heads.select("head", "id").join(labels.toDF("id", "component"), "id", "left")
                 .join(labels.toDF("head", "head_component"), "head", "left")
                 .select("head", "id", F.coalesce("component", "id").alias("component"),
                         F.coalesce("head_component", "head").alias("head_component")))
     odd = F.col("component") != F.col("head_component")
+    mixed = labelled.groupBy("head").agg(F.max(odd).alias("odd"), F.count("*").alias("n")).where("odd AND n > 1").select("head")
+    labelled = written(labelled.join(mixed, "head", "left_semi"), "mixed-buckets")
+    linked = _possibly_linked(labelled.select("id", "component", odd.alias("odd")), texts, percent)
+    labelled = labelled.join(linked, "id", "left_semi")
     blocks = (labelled.groupBy("head").agg(F.count_if(odd).alias("n_odd"), F.count("*").alias("n"))
               .where("n_odd > 0 AND n > 1")
               .select("head", F.ceil(F.col("n_odd") / BLOCK).alias("odd_blocks"), F.ceil(F.col("n") / BLOCK).alias("blocks")))
@@ -153,10 +187,8 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
                                                         "keys array<bigint>").checkpoint()
     sets = sketches.where("n_shingles > 0 AND id IS NOT NULL")
     classes = sets.groupBy("set_a", "set_b").agg(F.min("id").alias("class_id"))
-    members = (sketches.select("id", "n_shingles", "set_a", "set_b")
-               .join(classes, ["set_a", "set_b"], "left")
-               .select("id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("class_id")).otherwise(F.col("id")).alias("class_id"))
-               .checkpoint())
+    members = (sketches.where("n_shingles > 0").join(classes, ["set_a", "set_b"], "left").select("id", "n_shingles", "class_id")
+               .union(sketches.where("n_shingles = 0").select("id", "n_shingles", "id")).checkpoint())
 
     # buckets: classes that share a band, each beside the smallest class of its bucket
     ids = members.where("id = class_id AND n_shingles > 0").select("id").distinct()
