@@ -1,4 +1,4 @@
-"""Keyed tables in hash buckets, of which a change rewrites only those that it touches.
+"""Keyed tables in buckets, by hash or by day, of which a change rewrites only those that it touches.
 
 Each bucket's rows lie in a folder of their own, and a small list says which folder is current for each bucket.
 A change writes new folders for the buckets it touches and then commits a new list; all other buckets keep
@@ -23,12 +23,14 @@ _LIST = "bucket int, path string, buckets int"
 
 
 class BucketTable:
-    """A table under ``root`` whose rows are placed by a hash of the columns ``placed_by``.
+    """A table under ``root`` whose rows are placed by a hash of the columns ``placed_by``, or by ``number``, an INT
+    expression over them, which gives each of its values a bucket of its own.
 
     ``buckets`` counts for a new table only; an existing one keeps its number."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, placed_by: list[str], buckets: int = BUCKETS):
-        self.spark, self.root, self.schema, self.placed_by = spark, root.rstrip("/"), schema, placed_by
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, placed_by: list[str], buckets: int = BUCKETS,
+                 number: Column | None = None):
+        self.spark, self.root, self.schema, self.placed_by, self._number = spark, root.rstrip("/"), schema, placed_by, number
         self._lists = SnapshotTable(spark, f"{self.root}/lists")
         known = self._lists.read(_LIST).select("buckets").first()
         self.buckets = known.buckets if known else buckets
@@ -38,6 +40,8 @@ class BucketTable:
         return {r.bucket: r.path for r in self._lists.read(_LIST).collect()}
 
     def _bucket(self) -> Column:
+        if self._number is not None:
+            return self._number
         return F.pmod(F.xxhash64(*self.placed_by), F.lit(self.buckets)).cast("int")
 
     def _load(self, paths: list[str]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from logloom.plans import activity, archive, clicklog, devices, orders, quarantine, ratings, searches, staff, url_index, words
+from logloom.plans import activity, archive, clicklog, devices, followups, orders, quarantine, ratings, search_archive, searches, staff, url_index, words
 from tests.compare import assert_same_bag, data_dir, duck, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -16,6 +16,8 @@ CASES = [
                "item_rating_histogram", "ratings_per_day", "top_rated_export_job"]),
     (url_index, ["keyword_url_index_job"]),
     (archive, ["top_rated_movers_job"]),
+    (followups, ["next_queries"]),
+    (search_archive, ["archive_searches_job"]),
     (words, ["word_count_job", "top_words_sql", "word_count_filtered_job", "count_stop_tokens_job",
              "word_counts_to_cells", "scan_word_cells"]),
     (devices, ["device_log_first_entry", "device_log_entries", "device_url_counter_totals", "device_counter_sum",
