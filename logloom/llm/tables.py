@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.session import scratch_path
@@ -16,6 +16,33 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class StepTables:
+    """Tables that one job writes for its own later steps, for jobs whose steps would together fill the disks.
+
+    The shuffle files of a step are removed when it ends, and its table by ``remove``."""
+
+    def __init__(self) -> None:
+        self._made: dict[str, tuple[SparkSession, str]] = {}
+
+    def written(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written and read again, as by :func:`written`. A job uses each ``name`` once."""
+        spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+        path, before = scratch_path(df.sparkSession, name), spark.conf.get(setting)
+        spark.conf.set(setting, "true")
+        try:
+            df.write.parquet(path, compression="zstd")
+        finally:
+            spark.conf.set(setting, before)
+        self._made[name] = spark, path
+        return spark.read.schema(df.schema).parquet(path)
+
+    def remove(self, *names: str) -> None:
+        """Remove tables that this object has written and that nothing will read any more."""
+        for spark, path in (self._made.pop(name) for name in names):
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def sample_of(df: DataFrame, rows: int, key: Column, seed: int = 1) -> DataFrame:
     """About ``rows`` rows of ``df``, chosen by a hash of ``key``; all of them if there are fewer."""
     share = min(1.0, rows / max(1, df.count()))

@@ -5,6 +5,8 @@ import math
 import random
 import re
 import textwrap
+from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from logloom.llm.mixing import mix_sources
 from logloom.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from logloom.llm.quality import quality
 from logloom.llm.toxicity import grade_probabilities
+from logloom.session import checkpoint_root
 
 # made-up vocabulary
 WORDS = [a + b for a in "ba ko mi tu re sa lo ne".split() for b in "ran del vik sum tor pen gal".split()]
@@ -137,6 +140,26 @@ def test_language_model_base_and_unseen_words(spark, texts):
     assert score_texts(docs, docs.limit(0)).where("score = 0 AND base_score = 0").count() == len(texts)
 
 
+def test_language_model_counts_equal_plain_python(spark, texts):
+    learned = [(i, t) for i, t in texts if i % 3]
+    counts = Counter(w for _, t in learned for w in [*words(t), None])  # None: the end of a text
+    total = sum(counts.values())
+    docs = table(spark, texts).repartition(5)
+    for r in score_texts(docs, docs.where("doc_id % 3 != 0")).collect():
+        tokens = [*words(dict(texts)[r.doc_id]), None]
+        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in tokens)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(w in counts for w in tokens), total)
+        assert math.isclose(r.base_score, base, rel_tol=1e-9)
+
+
+def test_language_model_leaves_only_what_its_result_reads(spark, texts):
+    folder = Path(re.sub("^file:/*", "/", checkpoint_root(spark))) / "logloom"
+    before = set(folder.glob("*"))
+    docs = table(spark, texts)
+    assert score_texts(docs, docs).count() == len(texts)
+    assert len(set(folder.glob("*")) - before) == 3  # the texts, and what was learned of their pairs and words
+
+
 def test_language_model_knows_what_follows_each_word(spark):
     # made-up words in a ring: each is always followed by the same one
     ring = [f"word{i}" for i in range(400)]
