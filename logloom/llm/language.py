op5_language_id: number letters by a lookup, not by a sort

Symptom: Language identification spends most of its time in Python, far more than reading and counting the texts needs.
Evidence: A profile of the encoder shows its largest single call is a sort of all characters of a chunk, made only to number each letter within the alphabet.
Fix: The distinct letters are numbered once and each character looks up its number; vectors and scores stay the same.
Effect: at 0.6 GB of input CPU 908 -> 622 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 43 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 8327 -> 4627 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 108 -> 61 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 454 -> 290 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -43,8 +43,10 @@ def encode(texts: pa.Array) -> Iterator[np.ndarray]:
         codes = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
         begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]  # code points before each text
         codes = np.where(_letters()[codes], codes, 0)
-        alphabet, index = np.unique(np.concatenate([[0], codes]), return_inverse=True)
-        index, base = index[1:].astype(np.int64), len(alphabet)
+        alphabet = np.unique(np.append(codes, 0))
+        number = np.zeros(alphabet[-1] + 1, np.int64)  # of each letter; looked up, since np.unique would sort all characters to tell it
+        number[alphabet] = np.arange(len(alphabet))
+        index, base = number[codes], len(alphabet)
         vectors = [np.roll(letter_vectors(alphabet), GRAM - 1 - k, axis=1) for k in range(GRAM)]
         counted = []
         for a, b in zip(begins[:-1], begins[1:]):

@@ -8,6 +8,9 @@ import textwrap
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from logloom.llm.chat import speaker_perspectives
 from logloom.llm.components import connected_components
 from logloom.llm.decontamination import contained_items, drop_contaminated
 from logloom.llm.fingerprints import distinct_shingles, fingerprint, merge_fingerprints, resemblance
-from logloom.llm.language import language_prototypes, predict_language
+from logloom.llm.language import DIMENSIONS, encode, language_prototypes, letter_vectors, predict_language
 from logloom.llm.language_model import score_texts
 from logloom.llm.licence_templates import HEADERS, full_texts
 from logloom.llm.licenses import find_licences
@@ -168,6 +171,19 @@ def test_language_model_knows_what_follows_each_word(spark):
     assert row.n_known == 401 and row.score > -0.2 * 400
 
 
+def test_language_vectors_equal_plain_sums():
+    odd = [None, "", "12 !", "a", "Straße İx\U00010400 abc", "abc abc", "漢字 かな,漢字", None]
+    for some in (odd, odd[:3], odd[3:5], []):
+        vectors = list(encode(pa.array(some, pa.string())))
+        assert len(vectors) == len(some)
+        for t, vector in zip(some, vectors):
+            codes = np.array([0, *(ord(c) if c.isalpha() else 0 for c in pc.utf8_lower(t or "").as_py()), 0])
+            letters = letter_vectors(codes).astype(int)
+            grams = [np.roll(letters[i - 1], 2) * np.roll(letters[i], 1) * letters[i + 1] for i in np.flatnonzero(codes)]
+            total = np.sum([np.zeros(DIMENSIONS, int), *grams], axis=0)
+            assert np.allclose(vector, total / max(np.linalg.norm(total), 1e-9))
+
+
 def test_language_profiles(spark):
     rng = random.Random(3)
     make = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(30))
