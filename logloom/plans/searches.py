keyword_sessions_funnel: parse and shuffle the searches once

Symptom: The report shuffles about five times as much as it reads.
Evidence: The plan parsed the messages three times and shuffled each copy, as each side of its two joins used other columns; the following slot was then shuffled once more.
Fix: One aggregation tells each slot its own last search and the first of the next slot, so one join is enough, and both of its sides reuse the same parsed and shuffled searches.
Effect: at 1 GB of input CPU 315 -> 243 s, shuffle 0.52 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.05 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 189 -> 155 MB; at 6 GB of input CPU 932 -> 529 s, shuffle 3.16 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.32 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 304 -> 234 s, shuffle 0.52 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.05 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 189 -> 155 MB.

@@ -145,12 +145,16 @@ def keyword_sessions_funnel(spark: SparkSession, source_dir: str, minutes: int =
     at = F.unix_micros("event_time")
     searches = (parse_search_events(read_lines(spark, source_dir, "visit_messages")).where(F.col("event_time").isNotNull())
                 .select("session_id", "keyword", at.alias("at"), F.floor(at / reach).cast("bigint").alias("slot")))
-    per_keyword = searches.groupBy("session_id", "slot", "keyword").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    per_slot = per_keyword.groupBy("session_id", "slot").agg(F.min("first").alias("slot_first"), F.max("last").alias("slot_last"))
-    same = per_slot.select("session_id", "slot", "slot_last")
-    following = per_slot.select("session_id", (F.col("slot") - 1).alias("slot"), F.col("slot_first").alias("next_first"))
+    # with the join's filters and all columns used on both of its sides, Spark parses and shuffles the searches once
+    per_keyword = (searches.where("session_id IS NOT NULL AND slot IS NOT NULL").groupBy("session_id", "slot", "keyword")
+                   .agg(F.min("at").alias("first"), F.max("at").alias("last")))
+    # each slot also tells the one before it when its first search was
+    per_slot = (per_keyword.select("session_id", "slot", "first", "last", F.explode(F.array(F.lit(0), F.lit(1))).alias("back"))
+                .groupBy("session_id", (F.col("slot") - F.col("back")).alias("slot"))
+                .agg(F.max(F.when(F.col("back") == 0, F.col("last"))).alias("slot_last"),
+                     F.min(F.when(F.col("back") == 1, F.col("first"))).alias("next_first")))
     again = (F.col("slot_last") > F.col("first")) | F.coalesce(F.col("next_first") <= F.col("last") + reach, F.lit(False))
-    return (per_keyword.join(same, ["session_id", "slot"]).join(following, ["session_id", "slot"], "left")
+    return (per_keyword.join(per_slot, ["session_id", "slot"])
             .groupBy("keyword", "session_id").agg(F.max(again).alias("again"))
             .groupBy("keyword").agg(F.count("*").alias("sessions"), F.count_if("again").alias("searched_again")))
 
